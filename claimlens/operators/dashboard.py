@@ -102,3 +102,46 @@ def latest_missing_share(metrics: DataFrame) -> DataFrame:
             .where(F.col("sum_share_missing").isNotNull())
             .orderBy(F.col("timestamp").desc())
             .limit(1))
+
+
+# Reference SQL (DuckDB, tables as views) for the dashboard queries.
+_CLEAN_METRICS_SQL = """
+SELECT "timestamp",
+       CASE WHEN isnan(prediction_drift) THEN NULL ELSE prediction_drift END AS prediction_drift,
+       num_drifted_columns,
+       CASE WHEN isnan(share_missing_values) THEN NULL ELSE share_missing_values END
+           AS share_missing_values
+FROM drift_metrics
+"""
+
+DRIFT_TIMESERIES_SQL = f"""
+WITH m AS ({_CLEAN_METRICS_SQL})
+SELECT "timestamp", avg(prediction_drift) AS avg_prediction_drift
+FROM m GROUP BY "timestamp" ORDER BY "timestamp" LIMIT 50
+"""
+
+DRIFTED_COLUMNS_SERIES_SQL = f"""
+WITH m AS ({_CLEAN_METRICS_SQL})
+SELECT "timestamp", avg(num_drifted_columns) AS avg_drifted_columns
+FROM m GROUP BY "timestamp" ORDER BY "timestamp" LIMIT 50
+"""
+
+MISSING_SHARE_SERIES_SQL = f"""
+WITH m AS ({_CLEAN_METRICS_SQL})
+SELECT "timestamp", sum(share_missing_values) AS sum_share_missing
+FROM m GROUP BY "timestamp" ORDER BY "timestamp" LIMIT 50
+"""
+
+DRIFTED_COLUMNS_HISTOGRAM_SQL = f"""
+WITH m AS ({_CLEAN_METRICS_SQL}),
+v AS (SELECT "timestamp", avg(num_drifted_columns) AS a FROM m GROUP BY "timestamp")
+SELECT CAST(floor(a / 1.0) * 1.0 AS DOUBLE) AS bucket_start, count(*) AS timestamps
+FROM v WHERE a IS NOT NULL GROUP BY 1
+"""
+
+LATEST_MISSING_SHARE_SQL = f"""
+WITH m AS ({_CLEAN_METRICS_SQL}),
+v AS (SELECT "timestamp", sum(share_missing_values) AS s FROM m GROUP BY "timestamp")
+SELECT "timestamp", s AS sum_share_missing FROM v
+WHERE s IS NOT NULL ORDER BY "timestamp" DESC LIMIT 1
+"""

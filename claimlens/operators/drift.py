@@ -362,25 +362,9 @@ class DriftJob:
                         (F.col("drifted_columns") / F.lit(float(total))).alias("drifted_share")))
 
     def missing_shares(self) -> DataFrame:
-        """Per batch and monitored column: rows, missing (null or NaN) and share.
-
-        One aggregate over the scored rows with a conditional count per
-        column, then an unpivot of the (batches x columns) result.
-        """
-        b = self.batch_col
-        cols = self.numeric_cols + self.categorical_cols
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c in cols:
-            miss = F.col(c).isNull()
-            if c in self.numeric_cols:
-                miss = miss | F.isnan(F.col(c).cast("double"))
-            aggs.append(F.count_if(miss).alias(f"_m_{c}"))
-        wide = self.scored.groupBy(b).agg(*aggs)
-        parts = ", ".join(f"'{c}', `_m_{c}`" for c in cols)
-        long = wide.select(b, "_rows", F.expr(f"stack({len(cols)}, {parts}) AS (column_name, missing)"))
-        return long.select(b, "column_name", F.col("_rows").cast("long").alias("rows"),
-                           F.col("missing").cast("long").alias("missing"),
-                           (F.col("missing") / F.col("_rows")).alias("share"))
+        """Per batch and monitored column: rows, missing (null or NaN) and share."""
+        return missing_shares(self.scored, self.batch_col, self.numeric_cols,
+                              self.categorical_cols)
 
     def daily_report(self, prediction_col: str = C.PREDICTION_COL) -> DataFrame:
         """One monitoring row per batch, as stored in the drift history."""
@@ -460,3 +444,215 @@ def drift_by_group(scored: DataFrame, baseline: DataFrame, group_col: str,
                       F.col("batch_rows").cast("long").alias("batch_rows"),
                       F.coalesce("baseline_rows", F.lit(0)).cast("long").alias("baseline_rows"),
                       "js_distance")
+
+
+def missing_shares(scored: DataFrame, batch_col: str = BATCH_COL,
+                   numeric_cols: list[str] | None = None,
+                   categorical_cols: list[str] | None = None) -> DataFrame:
+    """Per batch and monitored column: rows, missing (null or NaN) and share.
+
+    One aggregate over the scored rows with a conditional count per column,
+    then an unpivot of the (batches x columns) result.  An empty string is a
+    value, not a missing one.
+    """
+    numeric_cols = C.MONITORED_NUMERIC_COLS if numeric_cols is None else numeric_cols
+    categorical_cols = C.MONITORED_CATEGORICAL_COLS if categorical_cols is None else categorical_cols
+    cols = numeric_cols + categorical_cols
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for c in cols:
+        miss = F.col(c).isNull()
+        if c in numeric_cols:
+            miss = miss | F.isnan(F.col(c).cast("double"))
+        aggs.append(F.count_if(miss).alias(f"_m_{c}"))
+    wide = scored.groupBy(batch_col).agg(*aggs)
+    parts = ", ".join(f"'{c}', `_m_{c}`" for c in cols)
+    long = wide.select(batch_col, "_rows",
+                       F.expr(f"stack({len(cols)}, {parts}) AS (column_name, missing)"))
+    return long.select(batch_col, "column_name", F.col("_rows").cast("long").alias("rows"),
+                       F.col("missing").cast("long").alias("missing"),
+                       (F.col("missing") / F.col("_rows")).alias("share"))
+
+
+# Reference SQL (DuckDB, tables as views) for the drift queries whose
+# statistics SQL can state (the chi-square and normal tails need special
+# functions DuckDB lacks).  The baseline is the production run's holdout.
+def _drift_ctes() -> str:
+    from claimlens.operators.registry import production_run_sql
+
+    num_cast = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in C.MONITORED_NUMERIC_COLS)
+    cat_cast = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in C.MONITORED_CATEGORICAL_COLS)
+    num_on = ", ".join(C.MONITORED_NUMERIC_COLS)
+    cat_on = ", ".join(C.MONITORED_CATEGORICAL_COLS)
+    cols = ", ".join([f"('{c}', true)" for c in C.MONITORED_NUMERIC_COLS]
+                     + [f"('{c}', false)" for c in C.MONITORED_CATEGORICAL_COLS])
+
+    def merged(kind: str, cast: str, on: str, nan: str) -> str:
+        return f"""
+cur_{kind} AS (
+  SELECT batch_date, column_name, value, count(*) AS cur FROM (
+    UNPIVOT (SELECT batch_date, {cast} FROM scored_policies)
+    ON {on} INTO NAME column_name VALUE value) WHERE {nan} GROUP BY ALL),
+ref_{kind} AS (
+  SELECT column_name, value, count(*) AS ref FROM (
+    UNPIVOT (SELECT {cast} FROM base) ON {on} INTO NAME column_name VALUE value)
+  WHERE {nan} GROUP BY ALL),
+merged_{kind} AS (
+  SELECT coalesce(c.batch_date, r.batch_date) AS batch_date,
+         coalesce(c.column_name, r.column_name) AS column_name,
+         coalesce(c.value, r.value) AS value,
+         coalesce(r.ref, 0) AS ref, coalesce(c.cur, 0) AS cur
+  FROM cur_{kind} c FULL JOIN (
+    SELECT p.batch_date, x.column_name, x.value, x.ref
+    FROM ref_{kind} x JOIN pairs p USING (column_name)) r
+  ON c.batch_date = r.batch_date AND c.column_name = r.column_name AND c.value = r.value),
+disc_{kind} AS (
+  SELECT batch_date, column_name, any_value(n_ref) AS n_ref, any_value(n_cur) AS n_cur,
+         count(*) AS distinct_values,
+         CASE WHEN any_value(n_ref) > 0 AND any_value(n_cur) > 0 THEN sqrt(greatest(sum(
+           CASE WHEN ref > 0 THEN (ref / n_ref) * ln((ref / n_ref) / ((ref / n_ref + cur / n_cur) / 2)) ELSE 0 END
+           + CASE WHEN cur > 0 THEN (cur / n_cur) * ln((cur / n_cur) / ((ref / n_ref + cur / n_cur) / 2)) ELSE 0 END
+         ), 0) / 2) END AS js_distance
+  FROM (SELECT *, sum(ref) OVER g AS n_ref, sum(cur) OVER g AS n_cur FROM merged_{kind}
+        WINDOW g AS (PARTITION BY batch_date, column_name))
+  GROUP BY batch_date, column_name)"""
+
+    return f"""
+WITH base AS (SELECT * FROM baseline_rows
+              WHERE run_id = ({production_run_sql()})),
+batches AS (SELECT DISTINCT batch_date FROM scored_policies),
+cols AS (SELECT * FROM (VALUES {cols}) t(column_name, is_numeric)),
+pairs AS (SELECT batch_date, column_name, is_numeric FROM batches, cols),
+base_info AS (SELECT count(*) AS baseline_rows FROM base),
+base_std AS (
+  SELECT column_name, stddev_pop(value) AS baseline_std FROM (
+    UNPIVOT (SELECT {num_cast} FROM base) ON {num_on} INTO NAME column_name VALUE value)
+  WHERE NOT isnan(value) GROUP BY column_name),
+{merged("num", num_cast, num_on, "NOT isnan(value)")},
+{merged("cat", cat_cast, cat_on, "true")},
+disc AS (SELECT * FROM disc_num UNION ALL SELECT * FROM disc_cat),
+methods AS (
+  SELECT p.batch_date, p.column_name, p.is_numeric, b.baseline_rows,
+         coalesce(d.distinct_values, 0) AS distinct_values,
+         CASE WHEN b.baseline_rows > {LARGE_BASELINE_ROWS} THEN
+                CASE WHEN p.is_numeric AND coalesce(d.distinct_values, 0) > {FEW_DISTINCT}
+                     THEN '{METHOD_WASSERSTEIN}' ELSE '{METHOD_JS}' END
+              WHEN p.is_numeric AND coalesce(d.distinct_values, 0) > {FEW_DISTINCT} THEN '{METHOD_KS}'
+              WHEN coalesce(d.distinct_values, 0) <= {BINARY_DISTINCT} THEN '{METHOD_Z}'
+              ELSE '{METHOD_CHI2}' END AS method
+  FROM pairs p CROSS JOIN base_info b
+  LEFT JOIN disc d ON p.batch_date = d.batch_date AND p.column_name = d.column_name),
+cont AS (
+  SELECT batch_date, column_name, any_value(n_ref) AS n_ref, any_value(n_cur) AS n_cur,
+         max(abs(cum_ref / n_ref - cum_cur / n_cur)) AS ks_statistic,
+         sum(abs(cum_ref / n_ref - cum_cur / n_cur) * coalesce(next_value - value, 0))
+             AS wasserstein
+  FROM (SELECT *, sum(ref) OVER w AS cum_ref, sum(cur) OVER w AS cum_cur,
+               lead(value) OVER (PARTITION BY batch_date, column_name ORDER BY value) AS next_value,
+               sum(ref) OVER g AS n_ref, sum(cur) OVER g AS n_cur
+        FROM merged_num
+        WINDOW w AS (PARTITION BY batch_date, column_name ORDER BY value
+                     ROWS UNBOUNDED PRECEDING),
+               g AS (PARTITION BY batch_date, column_name))
+  WHERE n_ref > 0 AND n_cur > 0
+  GROUP BY batch_date, column_name)
+"""
+
+
+_KS_P_SQL = """CASE WHEN t IS NULL THEN NULL WHEN t <= 0.005 THEN 1.0 ELSE least(greatest(
+  2 * list_sum([(CASE WHEN k % 2 = 1 THEN 1.0 ELSE -1.0 END) * exp(-2.0 * k * k * t * t)
+                for k in range(1, 3001)]), 0.0), 1.0) END"""
+
+DRIFT_METHOD_SQL = _drift_ctes() + """
+SELECT batch_date, column_name, CAST(baseline_rows AS BIGINT) AS baseline_rows,
+       CAST(distinct_values AS BIGINT) AS distinct_values, method FROM methods
+"""
+
+DRIFT_JENSEN_SHANNON_SQL = _drift_ctes() + f"""
+SELECT m.batch_date, m.column_name, d.js_distance
+FROM methods m LEFT JOIN disc d USING (batch_date, column_name)
+WHERE NOT m.is_numeric OR m.distinct_values <= {FEW_DISTINCT}
+"""
+
+DRIFT_WASSERSTEIN_SQL = _drift_ctes() + f"""
+SELECT p.batch_date, p.column_name, c.wasserstein AS distance,
+       c.wasserstein / greatest(s.baseline_std, {MIN_SPREAD}) AS normalised
+FROM pairs p LEFT JOIN cont c USING (batch_date, column_name)
+LEFT JOIN base_std s USING (column_name)
+WHERE p.is_numeric
+"""
+
+DRIFT_KS_SQL = _drift_ctes() + f"""
+SELECT batch_date, column_name, statistic, {_KS_P_SQL} AS p_value FROM (
+  SELECT p.batch_date, p.column_name, c.ks_statistic AS statistic,
+         sqrt(CAST(c.n_ref AS DOUBLE) * c.n_cur / (c.n_ref + c.n_cur)) * c.ks_statistic AS t
+  FROM pairs p LEFT JOIN cont c USING (batch_date, column_name)
+  WHERE p.is_numeric)
+"""
+
+UNSEEN_CATEGORIES_SQL = _drift_ctes() + """
+SELECT c.batch_date, c.column_name, c.value, c.cur AS rows
+FROM cur_cat c ANTI JOIN ref_cat r USING (column_name, value)
+"""
+
+RETRAIN_GATE_SQL = _drift_ctes() + f"""
+, js AS (
+  SELECT b.batch_date, d.js_distance FROM batches b
+  LEFT JOIN disc_num d ON b.batch_date = d.batch_date
+   AND d.column_name = '{C.PREDICTION_COL}'),
+first_flag AS (SELECT min(batch_date) FILTER (WHERE js_distance >= {RETRAIN_THRESHOLD}) AS f FROM js)
+SELECT CAST(batch_date AS TIMESTAMP) AS "timestamp", js_distance,
+       coalesce(batch_date = f, false) AS retrain
+FROM js, first_flag WHERE f IS NULL OR batch_date <= f
+"""
+
+_MISSING_PARTS_SQL = " UNION ALL ".join(
+    f"SELECT batch_date, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan(CAST({c} AS DOUBLE))" if c in C.MONITORED_NUMERIC_COLS else "")
+    + ") AS missing FROM scored_policies GROUP BY batch_date"
+    for c in C.MONITORED_COLS)
+
+MISSING_VALUE_SHARE_SQL = f"""
+SELECT batch_date, column_name, CAST(rows AS BIGINT) AS rows, CAST(missing AS BIGINT) AS missing,
+       missing / rows AS share
+FROM ({_MISSING_PARTS_SQL})
+"""
+
+
+def _drift_by_region_sql() -> str:
+    from claimlens.operators.registry import production_run_sql
+    return f"""
+WITH base AS (SELECT * FROM baseline_rows WHERE run_id = ({production_run_sql()})),
+groups AS (SELECT batch_date, region_code, count(*) AS batch_rows FROM scored_policies GROUP BY ALL),
+ref_rows AS (SELECT region_code, count(*) AS baseline_rows FROM base GROUP BY ALL),
+cur AS (SELECT batch_date, region_code, CAST(predicted_claim_status AS DOUBLE) AS value,
+               count(*) AS cur FROM scored_policies
+        WHERE predicted_claim_status IS NOT NULL GROUP BY ALL),
+ref AS (SELECT g.batch_date, g.region_code, x.value, x.ref FROM (
+          SELECT region_code, CAST(predicted_claim_status AS DOUBLE) AS value, count(*) AS ref
+          FROM base WHERE predicted_claim_status IS NOT NULL GROUP BY ALL) x
+        JOIN groups g ON g.region_code IS NOT DISTINCT FROM x.region_code),
+merged AS (
+  SELECT coalesce(c.batch_date, r.batch_date) AS batch_date,
+         CASE WHEN c.batch_date IS NOT NULL THEN c.region_code ELSE r.region_code END AS region_code,
+         coalesce(c.value, r.value) AS value, coalesce(r.ref, 0) AS ref, coalesce(c.cur, 0) AS cur
+  FROM cur c FULL JOIN ref r ON c.batch_date = r.batch_date
+   AND c.region_code IS NOT DISTINCT FROM r.region_code AND c.value = r.value),
+js AS (
+  SELECT batch_date, region_code,
+         CASE WHEN any_value(n_ref) > 0 AND any_value(n_cur) > 0 THEN sqrt(greatest(sum(
+           CASE WHEN ref > 0 THEN (ref / n_ref) * ln((ref / n_ref) / ((ref / n_ref + cur / n_cur) / 2)) ELSE 0 END
+           + CASE WHEN cur > 0 THEN (cur / n_cur) * ln((cur / n_cur) / ((ref / n_ref + cur / n_cur) / 2)) ELSE 0 END
+         ), 0) / 2) END AS js_distance
+  FROM (SELECT *, sum(ref) OVER g AS n_ref, sum(cur) OVER g AS n_cur FROM merged
+        WINDOW g AS (PARTITION BY batch_date, region_code))
+  GROUP BY batch_date, region_code)
+SELECT g.batch_date, g.region_code, CAST(g.batch_rows AS BIGINT) AS batch_rows,
+       CAST(coalesce(r.baseline_rows, 0) AS BIGINT) AS baseline_rows, j.js_distance
+FROM groups g
+LEFT JOIN ref_rows r ON g.region_code IS NOT DISTINCT FROM r.region_code
+LEFT JOIN js j ON g.batch_date = j.batch_date AND g.region_code IS NOT DISTINCT FROM j.region_code
+"""
+
+
+DRIFT_BY_REGION_SQL = _drift_by_region_sql()

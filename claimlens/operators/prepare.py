@@ -233,3 +233,83 @@ def ingest_counts(records: DataFrame) -> DataFrame:
                  F.count_if(~F.col("_valid")).cast("long").alias("quarantined"))
             .withColumn("repeated", F.col("rows") - F.col("policies"))
             .select("record_date", "rows", "policies", "accepted", "quarantined", "repeated"))
+
+
+# Reference SQL (DuckDB, tables as views) for the preparation queries.
+VALID_FLAGS_SQL = " AND ".join(
+    f"coalesce({c} IN ('{C.FLAG_YES}', '{C.FLAG_NO}'), false)" for c in C.FLAG_COLS)
+
+_FLAG_CODES_SQL = ", ".join(
+    f"CAST(CASE WHEN {c} = '{C.FLAG_YES}' THEN 1 WHEN {c} = '{C.FLAG_NO}' THEN 0 END AS SMALLINT)"
+    f" AS {c}" for c in C.FLAG_COLS)
+
+PREPARE_FULL_FEATURES_SQL = f"""
+SELECT DISTINCT ON (policy_id) policy_id, {", ".join(C.NUMERIC_COLS)}, {_FLAG_CODES_SQL},
+       {", ".join(C.CATEGORICAL_COLS)}, claim_status
+FROM policy_records WHERE {VALID_FLAGS_SQL}
+"""
+
+FLAG_VALIDATION_REPORT_SQL = f"""
+WITH u AS (
+  UNPIVOT (SELECT {", ".join(C.FLAG_COLS)} FROM policy_records)
+  ON {", ".join(C.FLAG_COLS)} INTO NAME column_name VALUE raw_value)
+, n AS (
+  SELECT column_name, raw_value FROM u
+  UNION ALL
+  SELECT column_name, NULL FROM (
+    UNPIVOT (SELECT {", ".join(f"CAST({c} IS NULL AS INTEGER) AS {c}" for c in C.FLAG_COLS)}
+             FROM policy_records)
+    ON {", ".join(C.FLAG_COLS)} INTO NAME column_name VALUE is_null)
+  WHERE is_null = 1)
+SELECT column_name, raw_value, count(*) AS rows FROM n
+WHERE raw_value IS NULL OR raw_value NOT IN ('{C.FLAG_YES}', '{C.FLAG_NO}')
+GROUP BY column_name, raw_value
+"""
+
+QUARANTINE_INVALID_RECORDS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (policy_id) * FROM policy_records WHERE NOT ({VALID_FLAGS_SQL})),
+u AS (
+  SELECT policy_id, column_name,
+         CASE {" ".join(f"WHEN column_name = '{c}' THEN {c}" for c in C.FLAG_COLS)} END
+             AS raw_value
+  FROM d, (SELECT unnest([{", ".join(f"'{c}'" for c in C.FLAG_COLS)}]) AS column_name))
+SELECT policy_id, list(column_name ORDER BY column_name) AS invalid_columns,
+       list(raw_value ORDER BY column_name) AS raw_values
+FROM u WHERE raw_value IS NULL OR raw_value NOT IN ('{C.FLAG_YES}', '{C.FLAG_NO}')
+GROUP BY policy_id
+"""
+
+CATEGORICAL_ENCODE_SQL = f"""
+WITH u AS (
+  UNPIVOT (SELECT {", ".join(C.CATEGORICAL_COLS)} FROM policy_records)
+  ON {", ".join(C.CATEGORICAL_COLS)} INTO NAME column_name VALUE value),
+d AS (SELECT DISTINCT column_name, value FROM u WHERE value IS NOT NULL)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS code
+FROM d
+"""
+
+_PROFILED_NUMBERS = C.NUMERIC_COLS + [C.LABEL_COL]
+_PROFILE_COLUMNS = ([C.ID_COL, "record_date", "received_at"] + C.NUMERIC_COLS + C.FLAG_COLS
+                    + C.CATEGORICAL_COLS + [C.LABEL_COL])
+
+FEATURE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_count, "
+    + (f"CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value, "
+       f"CAST(avg({c}) AS DOUBLE) AS mean_value"
+       if c in _PROFILED_NUMBERS else
+       "CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value, "
+       "CAST(NULL AS DOUBLE) AS mean_value")
+    + " FROM policy_records"
+    for c in _PROFILE_COLUMNS)
+
+INGEST_COUNTS_SQL = f"""
+WITH p AS (
+  SELECT record_date, policy_id, bool_and({VALID_FLAGS_SQL}) AS valid, count(*) AS copies
+  FROM policy_records GROUP BY record_date, policy_id)
+SELECT record_date, sum(copies) AS rows, count(*) AS policies,
+       count(*) FILTER (WHERE valid) AS accepted, count(*) FILTER (WHERE NOT valid) AS quarantined,
+       sum(copies) - count(*) AS repeated
+FROM p GROUP BY record_date
+"""

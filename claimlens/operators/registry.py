@@ -115,3 +115,72 @@ def production_run_id(runs: DataFrame, model_name: str = C.CLASSIFIER_MODEL) ->
     if not rows:
         raise LookupError(f"model '{model_name}' has no production version")
     return rows[0]["run_id"]
+
+
+# Reference SQL (DuckDB, tables as views) for the registry queries.
+_RUNS_SQL = "SELECT DISTINCT ON (run_id) * FROM model_runs"
+_REGISTERED_SQL = f"""
+SELECT * FROM ({_RUNS_SQL}) WHERE status = 'FINISHED' AND model_path IS NOT NULL
+"""
+
+RUN_METRICS_LONG_SQL = f"""
+WITH r AS ({_RUNS_SQL}),
+e AS (SELECT run_id, model_name, unnest(map_keys(metrics)) AS metric,
+             unnest(map_values(metrics)) AS v FROM r)
+SELECT run_id, model_name, metric, CASE WHEN isnan(v) THEN NULL ELSE v END AS value FROM e
+"""
+
+RUN_PARAMS_WIDE_SQL = f"""
+SELECT run_id, model_name, status,
+       TRY_CAST(params['n_estimators'] AS INTEGER) AS n_estimators,
+       TRY_CAST(params['learning_rate'] AS DOUBLE) AS learning_rate,
+       TRY_CAST(params['subsample'] AS DOUBLE) AS subsample,
+       TRY_CAST(params['max_depth'] AS INTEGER) AS max_depth,
+       TRY_CAST(params['colsample_bytree'] AS DOUBLE) AS colsample_bytree,
+       TRY_CAST(params['min_child_weight'] AS INTEGER) AS min_child_weight
+FROM ({_RUNS_SQL})
+"""
+
+MODEL_VERSIONS_SQL = f"""
+SELECT run_id, model_name, created_at,
+       CAST(row_number() OVER (PARTITION BY model_name ORDER BY created_at, run_id) AS INTEGER)
+           AS version
+FROM ({_REGISTERED_SQL})
+"""
+
+CHAMPION_CHALLENGER_SQL = f"""
+WITH v AS (
+  SELECT run_id, model_name,
+         CAST(row_number() OVER (PARTITION BY model_name ORDER BY created_at, run_id) AS INTEGER)
+             AS version,
+         CASE WHEN isnan(metrics['test_aucpr']) THEN NULL ELSE metrics['test_aucpr'] END
+             AS test_aucpr
+  FROM ({_REGISTERED_SQL})),
+b AS (
+  SELECT *, max(test_aucpr) OVER (PARTITION BY model_name ORDER BY version
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before
+  FROM v),
+p AS (
+  SELECT run_id, model_name, version, test_aucpr,
+         (version = 1 OR (test_aucpr IS NOT NULL
+                          AND (best_before IS NULL OR test_aucpr > best_before))) AS promoted
+  FROM b)
+SELECT run_id, model_name, version, test_aucpr, promoted,
+       CASE WHEN version = max(CASE WHEN promoted THEN version END)
+                           OVER (PARTITION BY model_name)
+            THEN 'Production' ELSE 'Archived' END AS stage
+FROM p
+"""
+
+PRODUCTION_MODEL_SQL = f"""
+WITH c AS ({CHAMPION_CHALLENGER_SQL})
+SELECT c.model_name, c.run_id, c.version, r.model_path
+FROM c JOIN ({_REGISTERED_SQL}) r USING (run_id)
+WHERE c.stage = 'Production'
+"""
+
+
+def production_run_sql(model_name: str = C.CLASSIFIER_MODEL) -> str:
+    """SQL yielding the production run id of ``model_name`` (one row or none)."""
+    return (f"SELECT run_id FROM ({PRODUCTION_MODEL_SQL}) "
+            f"WHERE model_name = '{model_name}'")
