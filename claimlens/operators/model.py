@@ -107,7 +107,8 @@ def build_pipeline(params: GbtParams, quick: bool = False, max_bins: int = MIN_B
         minInstancesPerNode=int(params.min_child_weight), maxBins=int(max_bins),
         seed=seed, cacheNodeIds=True, checkpointInterval=-1)
     if validation_col is not None:
-        gbt = gbt.setValidationIndicatorCol(validation_col).setValidationTol(validation_tol)
+        gbt = gbt.setValidationIndicatorCol(validation_col)
+        gbt.set(gbt.validationTol, float(validation_tol))
     return Pipeline(stages=[prep, imputer, indexer, assembler, gbt])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,17 +37,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Jobs that cut lineage or
-    keep streaming state write beneath it, so executors on other machines see
-    the same files.
+    Reads ``spark.checkpoint.dir`` from the session.  Jobs that cut lineage,
+    save models or keep streaming state write beneath it, so executors on
+    other machines see the same files.  Only a local-mode session without
+    the setting gets a fresh temporary folder of its own (as tests do); on a
+    cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object store or HDFS path)")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object store or HDFS path)")
+        root = tempfile.mkdtemp(prefix="claimlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
