@@ -27,6 +27,7 @@ from claimlens import columns as C
 from claimlens.operators import evaluation, prepare, registry, sampling, tuning
 from claimlens.operators import model as M
 from claimlens.plans.scoring import save_model
+from claimlens.session import scratch_path
 from claimlens.sources import tables as TB
 
 EXPERIMENT = "claim_risk"
@@ -94,7 +95,8 @@ def split_metrics(model, split: DataFrame) -> dict[str, float]:
     return metrics
 
 
-def train_claim_model(spark: SparkSession, folder: str, out_root: str, quick: bool = False,
+def train_claim_model(spark: SparkSession, folder: str, out_root: str | None = None,
+                      quick: bool = False,
                       seed: int = 42, candidates: int = 5, folds: int = 5,
                       parallelism: int = 4, model_name: str | None = None,
                       runs_in: str | None = None) -> DataFrame:
@@ -102,10 +104,11 @@ def train_claim_model(spark: SparkSession, folder: str, out_root: str, quick: bo
 
     ``folder`` holds ``policy_records`` (and ``model_runs`` unless
     ``runs_in`` names the run log).  Everything the job writes goes below
-    ``out_root``: the run log with the new run appended, the run's baseline
-    rows (partitioned by run id), the saved model and the quarantined
-    records.
+    ``out_root`` (default: a fresh folder under the shared checkpoint root):
+    the run log with the new run appended, the run's baseline rows
+    (partitioned by run id), the saved model and the quarantined records.
     """
+    out_root = scratch_path(spark, "training") if out_root is None else out_root
     model_name = model_name or (C.QUICK_MODEL if quick else C.CLASSIFIER_MODEL)
     outputs = TrainingOutputs(out_root)
     records = TB.read_policy_records(spark, folder)
@@ -165,3 +168,9 @@ def train_claim_model(spark: SparkSession, folder: str, out_root: str, quick: bo
               "train_roc double, test_roc double, train_aucpr double, test_aucpr double, "
               "train_accuracy double, test_accuracy double, stage string")
     return spark.createDataFrame([row], schema)
+
+
+def train_claim_model_quick(spark: SparkSession, folder: str,
+                            out_root: str | None = None, seed: int = 42) -> DataFrame:
+    """Quick mode: no flag features, a seeded sample of 10,000 policies."""
+    return train_claim_model(spark, folder, out_root, quick=True, seed=seed)
