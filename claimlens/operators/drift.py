@@ -344,9 +344,20 @@ class DriftJob:
         scores = self.column_scores().where(F.col("column_name") == prediction_col)
         return scores.select(b, "method", "score", "drifted", "js_distance")
 
-    def prediction_js(self, prediction_col: str = C.PREDICTION_COL) -> DataFrame:
-        """Per batch: Jensen-Shannon distance of the prediction column only."""
+    def prediction_js(self, prediction_col: str = C.PREDICTION_COL,
+                      shared: bool = False) -> DataFrame:
+        """Per batch: Jensen-Shannon distance of the prediction column only.
+
+        With ``shared`` the distance is read from the job's full discrete
+        statistics (when other results of the job are computed too, so the
+        plans are shared); otherwise only the prediction column is counted.
+        """
         b = self.batch_col
+        if shared:
+            pairs = self.batch_columns().where(F.col("column_name") == prediction_col).select(b)
+            js = self.discrete().where(F.col("column_name") == prediction_col) \
+                     .select(b, "js_distance")
+            return pairs.join(js, b, "left")
         pairs = self.scored.select(b).distinct()
         job = DriftJob(self.scored, self.baseline, b, [prediction_col], [], self.num_buckets)
         js = distribution_stats(job._aligned(True), [b, "column_name"]).select(b, "js_distance")

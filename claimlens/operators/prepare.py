@@ -180,19 +180,21 @@ def feature_profile(records: DataFrame, numeric_like: list[str] | None = None,
                     distinct_error: float | None = None) -> DataFrame:
     """Filled, missing and distinct counts of every column, range and mean of numbers.
 
-    One aggregate over one scan; every statistic is a partial aggregate.  The
-    exact distinct counts make Spark expand each row once per column before
-    the shuffle; pass ``distinct_error`` to use HyperLogLog++ estimates instead
-    on very large tables.
+    Counts, ranges and means come from one plain aggregate (partial, one row
+    per task shuffled).  Exact distinct counts come from a narrow unpivot to
+    (column, number, text) rows collapsed by a partially aggregated
+    ``groupBy``: numbers stay numbers (so -0.0 and 0.0 or two NaN are one
+    value, as in a distinct count), other values are compared as text.  Pass
+    ``distinct_error`` to use HyperLogLog++ estimates in the plain aggregate
+    instead, with no unpivot at all.
     """
     numeric_like = (C.NUMERIC_COLS + [C.LABEL_COL]) if numeric_like is None else numeric_like
+    columns = records.columns
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in records.columns:
+    for c in columns:
         col = F.col(c)
         aggs.append(F.count(col).alias(f"{c}__nn"))
-        if distinct_error is None:
-            aggs.append(F.count_distinct(col).alias(f"{c}__d"))
-        else:
+        if distinct_error is not None:
             aggs.append(F.approx_count_distinct(col, distinct_error).alias(f"{c}__d"))
         if c in numeric_like:
             aggs.append(F.min(col).cast("double").alias(f"{c}__min"))
@@ -201,18 +203,35 @@ def feature_profile(records: DataFrame, numeric_like: list[str] | None = None,
     wide = records.agg(*aggs)
     none = F.lit(None).cast("double")
     structs = []
-    for c in records.columns:
+    for c in columns:
         has = c in numeric_like
         structs.append(F.struct(
             F.lit(c).alias("column_name"),
             F.col(f"{c}__nn").cast("long").alias("non_null"),
             (F.col("__rows") - F.col(f"{c}__nn")).cast("long").alias("null_count"),
-            F.col(f"{c}__d").cast("long").alias("distinct_count"),
+            (F.col(f"{c}__d").cast("long") if distinct_error is not None
+             else F.lit(None).cast("long")).alias("distinct_count"),
             (F.col(f"{c}__min") if has else none).alias("min_value"),
             (F.col(f"{c}__max") if has else none).alias("max_value"),
             (F.col(f"{c}__avg") if has else none).alias("mean_value"),
         ))
-    return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    profile = wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    if distinct_error is not None:
+        return profile
+    numeric_types = (T.NumericType,)
+    kinds = {f.name: isinstance(f.dataType, numeric_types) for f in records.schema.fields}
+    parts = ", ".join(
+        f"'{c}', CAST(`{c}` AS DOUBLE), CAST(NULL AS STRING)" if kinds[c]
+        else f"'{c}', CAST(NULL AS DOUBLE), CAST(`{c}` AS STRING)" for c in columns)
+    long = records.select(F.expr(
+        f"stack({len(columns)}, {parts}) AS (column_name, num_value, text_value)"))
+    distinct = (long.where(F.col("num_value").isNotNull() | F.col("text_value").isNotNull())
+                .groupBy("column_name", "num_value", "text_value").agg()
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("_d")))
+    return (profile.join(distinct, "column_name", "left")
+            .select("column_name", "non_null", "null_count",
+                    F.coalesce("_d", F.lit(0)).cast("long").alias("distinct_count"),
+                    "min_value", "max_value", "mean_value"))
 
 
 def ingest_counts(records: DataFrame) -> DataFrame:
