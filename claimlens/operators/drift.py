@@ -213,7 +213,21 @@ class DriftJob:
         return num.unionByName(cat)
 
     def _aligned(self, numeric: bool) -> DataFrame:
-        return self._memo(f"aligned_{numeric}", lambda: self._build_aligned(numeric))
+        """Aligned (batch, column, value, ref, cur) counts, kept for the job.
+
+        Several statistics read them (method choice, discrete tests, running
+        sums), so they are persisted once; they are far smaller than the
+        scored rows (one row per distinct value of a column and day).
+        """
+        return self._memo(f"aligned_{numeric}",
+                          lambda: self._build_aligned(numeric).persist())
+
+    def release(self) -> None:
+        """Drop the persisted count tables of this job."""
+        for name, df in self._plans.items():
+            if name.startswith("aligned_"):
+                df.unpersist()
+        self._plans.clear()
 
     def _build_aligned(self, numeric: bool) -> DataFrame:
         cols = self.numeric_cols if numeric else self.categorical_cols

@@ -27,7 +27,8 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (Imputer, SQLTransformer, StringIndexer, StringIndexerModel,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,18 +75,25 @@ def _prep_statement(numeric: list[str], flags: list[str]) -> str:
     return f"SELECT {', '.join(cols)} FROM __THIS__"
 
 
-def category_bins(train: DataFrame, categorical: list[str]) -> int:
+def category_bins(featurizer: PipelineModel) -> int:
     """``maxBins`` large enough for the biggest category set plus the unseen code.
 
-    Reads one number per column (distinct counts) from a single aggregate.
+    Read from the fitted dictionaries, which the indexer has already built.
     """
-    if not categorical:
-        return MIN_BINS
-    row = train.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first()
-    largest = max(int(row[c] or 0) for c in categorical)
+    largest = 0
+    for stage in featurizer.stages:
+        if isinstance(stage, StringIndexerModel):
+            largest = max([largest] + [len(labels) for labels in stage.labelsArray])
     return max(MIN_BINS, largest + 2)
 
 
+def fit_featurizer(train: DataFrame, quick: bool = False) -> tuple[PipelineModel, int]:
+    """Fit the feature steps on labelled rows; returns them and the tree bins."""
+    stages = build_pipeline(GbtParams(), quick).getStages()[:-1]
+    featurizer = Pipeline(stages=stages).fit(with_label(train))
+    return featurizer, category_bins(featurizer)
+
+
 def build_pipeline(params: GbtParams, quick: bool = False, max_bins: int = MIN_BINS,
                    seed: int = 42, validation_col: str | None = None,
                    validation_tol: float = 0.0) -> Pipeline:
@@ -117,12 +125,12 @@ def with_label(df: DataFrame, label: str = C.LABEL_COL) -> DataFrame:
 
 
 def fit(train: DataFrame, params: GbtParams, quick: bool = False, seed: int = 42,
-        validation_col: str | None = None, max_bins: int | None = None) -> PipelineModel:
+        validation_col: str | None = None) -> PipelineModel:
     """Fit the claim model on labelled prepared rows."""
-    _, _, categorical = feature_columns(quick)
-    bins = category_bins(train, categorical) if max_bins is None else max_bins
-    pipeline = build_pipeline(params, quick, bins, seed, validation_col)
-    return pipeline.fit(with_label(train))
+    featurizer, bins = fit_featurizer(train, quick)
+    gbt = build_pipeline(params, quick, bins, seed, validation_col).getStages()[-1]
+    trees = gbt.fit(featurizer.transform(with_label(train)))
+    return PipelineModel(stages=list(featurizer.stages) + [trees])
 
 
 def predict(model: PipelineModel, df: DataFrame, keep: list[str],

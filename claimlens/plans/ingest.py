@@ -22,7 +22,14 @@ from claimlens.sources import tables as T
 
 
 def _write_by_date(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Dynamic-overwrite write partitioned by record date.
+
+    The ``rebalance`` hint groups rows of a date into few tasks (few files per
+    date folder) while adaptive execution still splits a date that holds a
+    large share of the rows.
+    """
+    (df.hint("rebalance", "record_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("record_date").parquet(path))
 
 

@@ -8,12 +8,16 @@ the production run of the main claim model, resolved from the run log.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
 from claimlens.operators import dashboard, evaluation, prepare, registry, sampling, sketches
 from claimlens.operators.drift import DriftJob, drift_by_group, missing_shares, retrain_gate
+from claimlens.session import scratch_path
 from claimlens.sources import tables as T
 
 
@@ -77,8 +81,16 @@ def flag_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.flag_validation_report(T.read_policy_records(spark, folder))
 
 
-def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare.quarantine_invalid_records(T.read_policy_records(spark, folder))
+def quarantine_invalid_records(spark: SparkSession, folder: str,
+                               out: str | None = None) -> DataFrame:
+    """Write the quarantine table (one row per invalid policy) and return it.
+
+    ``out`` defaults to a fresh folder under the shared checkpoint root.
+    """
+    out = scratch_path(spark, "quarantine") if out is None else out
+    prepare.quarantine_invalid_records(T.read_policy_records(spark, folder)) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def prepare_full_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,11 +229,37 @@ def daily_drift_report(spark: SparkSession, folder: str, run_id: str | None = No
 
 
 def retrain_gate_report(spark: SparkSession, folder: str, run_id: str | None = None,
-                        threshold: float = 0.5) -> DataFrame:
-    """Batches up to the first whose prediction JS distance reaches ``threshold``."""
+                        threshold: float = 0.5, out_root: str | None = None) -> DataFrame:
+    """Batches up to the first whose prediction JS distance reaches ``threshold``.
+
+    When a batch is flagged, a retraining request row is appended to
+    ``<out_root>/retrain_requests`` (default root: a fresh folder under the
+    shared checkpoint root).  The returned rows are read back from
+    ``<out_root>/gate``.
+    """
+    out_root = scratch_path(spark, "retrain-gate") if out_root is None else out_root
     gated = retrain_gate(drift_job(spark, folder, run_id).prediction_js(), threshold=threshold)
-    return gated.select(F.col("batch_date").cast("timestamp_ntz").alias("timestamp"),
+    rows = gated.select(F.col("batch_date").cast("timestamp_ntz").alias("timestamp"),
                         "js_distance", "retrain")
+    path = os.path.join(out_root, "gate")
+    rows.write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    request_retraining(spark, rows, out_root, run_id)
+    return rows
+
+
+def request_retraining(spark: SparkSession, gated: DataFrame, out_root: str,
+                       baseline_run_id: str | None, model_name: str = C.CLASSIFIER_MODEL) -> bool:
+    """Append a retraining request when a gated batch is flagged; True if one was made."""
+    flagged = gated.where(F.col("retrain")).select("timestamp").limit(1).collect()
+    if not flagged:
+        return False
+    request = spark.createDataFrame(
+        [(flagged[0]["timestamp"], baseline_run_id, model_name, dt.datetime.now(dt.timezone.utc))],
+        "batch_timestamp timestamp_ntz, baseline_run_id string, model_name string, "
+        "requested_at timestamp")
+    request.write.mode("append").parquet(os.path.join(out_root, "retrain_requests"))
+    return True
 
 
 def drift_by_region(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:

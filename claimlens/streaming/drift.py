@@ -45,6 +45,7 @@ class DriftReportUpdater:
         report = job.daily_report().withColumn(self.batch_col, F.col("timestamp").cast("date"))
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.batch_col).parquet(self.report))
+        job.release()
 
 
 def start_drift_monitor(spark: SparkSession, source: str, baseline: DataFrame,
