@@ -38,8 +38,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
-from claimlens.functions.stats import chi_square_upper_p, kolmogorov_q, normal_two_sided_p
-from claimlens.operators.cumulative import _null_safe_join, running_sums
+from claimlens.operators.cumulative import _null_safe_join
+from claimlens.operators.distribution import distance_stats, matched_stats
 
 BATCH_COL = "batch_date"
 LARGE_BASELINE_ROWS = 1000
@@ -82,81 +82,11 @@ def _monitored_list(numeric_cols: list[str], categorical_cols: list[str]) -> F.C
     return F.explode(F.array(*entries)).alias("_m")
 
 
-def distribution_stats(merged: DataFrame, keys: list[str]) -> DataFrame:
-    """Discrete comparison statistics from aligned value counts.
-
-    ``merged`` has one row per (keys..., value) with the baseline count
-    ``ref`` and the batch count ``cur`` (zero where a side lacks the value).
-    Returns per key: ``n_ref``, ``n_cur``, ``distinct_values``,
-    ``js_distance``, chi-square ``chi2_statistic``/``chi2_p_value`` and the
-    pooled two-proportion ``z``/``z_p_value`` for the smallest value.
-    """
-    totals = merged.groupBy(*keys).agg(
-        F.sum("ref").alias("n_ref"), F.sum("cur").alias("n_cur"))
-    rows = _null_safe_join(merged, totals, keys)
-    nb, nc = F.col("n_ref"), F.col("n_cur")
-    ok = (nb > 0) & (nc > 0)
-    p = F.when(ok, F.col("ref") / nb)
-    q = F.when(ok, F.col("cur") / nc)
-    m = (p + q) / 2.0
-    js_term = (F.when(F.col("ref") > 0, p * F.log(p / m)).otherwise(F.lit(0.0))
-               + F.when(F.col("cur") > 0, q * F.log(q / m)).otherwise(F.lit(0.0)))
-    expected = p * nc
-    chi_term = F.when(F.col("ref") > 0, (F.col("cur") - expected) ** 2 / expected) \
-                .otherwise(F.lit(0.0))
-    agg = rows.groupBy(*keys).agg(
-        F.first("n_ref").alias("n_ref"), F.first("n_cur").alias("n_cur"),
-        F.count(F.lit(1)).alias("distinct_values"),
-        F.sum(js_term).alias("_js"),
-        F.sum(chi_term).alias("_chi"),
-        F.count_if((F.col("ref") == 0) & (F.col("cur") > 0)).alias("_cur_only"),
-        F.min_by("ref", "value").alias("_x1"),
-        F.min_by("cur", "value").alias("_x2"))
-    ok = (F.col("n_ref") > 0) & (F.col("n_cur") > 0)
-    chi_stat = F.when(ok, F.when(F.col("_cur_only") > 0, F.lit(float("inf")))
-                      .otherwise(F.col("_chi")))
-    x1, x2 = F.col("_x1"), F.col("_x2")
-    n1, n2 = F.col("n_ref").cast("double"), F.col("n_cur").cast("double")
-    pooled = (x1 + x2) / (n1 + n2)
-    z = F.when(ok, F.when(F.col("distinct_values") <= 1, F.lit(0.0)).otherwise(
-        (x1 / n1 - x2 / n2) / F.sqrt(pooled * (1 - pooled) * (1 / n1 + 1 / n2))))
-    return agg.select(
-        *keys, "n_ref", "n_cur", "distinct_values",
-        F.when(ok, F.sqrt(F.greatest(F.col("_js"), F.lit(0.0)) / 2.0)).alias("js_distance"),
-        chi_stat.alias("chi2_statistic"),
-        F.when(ok, chi_square_upper_p(chi_stat, F.col("distinct_values") - 1))
-         .alias("chi2_p_value"),
-        z.alias("z"),
-        F.when(ok, F.when(F.col("distinct_values") <= 1, F.lit(1.0))
-               .otherwise(normal_two_sided_p(z))).alias("z_p_value"))
-
-
-def continuous_stats(merged: DataFrame, keys: list[str],
-                     num_buckets: int = 64) -> DataFrame:
-    """Kolmogorov-Smirnov and Wasserstein distances from aligned numeric counts.
-
-    With ``Fb`` and ``Fc`` the empirical distribution functions (running
-    sums of ``ref`` and ``cur`` in value order over their totals):
-    ``ks_statistic = max |Fb - Fc|`` over all values and
-    ``wasserstein = sum |Fb - Fc| * (next value - value)``, the exact
-    integral of the step functions.
-    """
-    totals = merged.groupBy(*keys).agg(
-        F.sum("ref").alias("n_ref"), F.sum("cur").alias("n_cur"))
-    cum = running_sums(merged, keys, ["value"], ["ref", "cur"],
-                       num_buckets=num_buckets, next_col="_next")
-    rows = _null_safe_join(cum, totals, keys)
-    ok = (F.col("n_ref") > 0) & (F.col("n_cur") > 0)
-    gap = F.abs(F.col("cum_ref") / F.col("n_ref") - F.col("cum_cur") / F.col("n_cur"))
-    width = F.coalesce(F.col("_next") - F.col("value"), F.lit(0.0))
-    agg = rows.where(ok).groupBy(*keys).agg(
-        F.first("n_ref").alias("n_ref"), F.first("n_cur").alias("n_cur"),
-        F.max(gap).alias("ks_statistic"),
-        F.sum(gap * width).alias("wasserstein"))
-    n, m = F.col("n_ref").cast("double"), F.col("n_cur").cast("double")
-    t = F.sqrt(n * m / (n + m)) * F.col("ks_statistic")
-    return agg.select(*keys, "ks_statistic", kolmogorov_q(t).alias("ks_p_value"),
-                      "wasserstein")
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 class DriftJob:
@@ -204,45 +134,47 @@ class DriftJob:
         return self._memo("baseline_columns", self._baseline_columns)
 
     def _baseline_columns(self) -> DataFrame:
-        num = _long(self.baseline, [], self.numeric_cols, True).groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("baseline_rows"),
-            F.stddev_pop("value").alias("baseline_std"))
-        cat = _long(self.baseline, [], self.categorical_cols, False).groupBy("column_name").agg(
-            F.count(F.lit(1)).alias("baseline_rows"),
-            F.lit(None).cast("double").alias("baseline_std"))
-        return num.unionByName(cat)
-
-    def _aligned(self, numeric: bool) -> DataFrame:
-        """Aligned (batch, column, value, ref, cur) counts, kept for the job.
-
-        Several statistics read them (method choice, discrete tests, running
-        sums), so they are persisted once; they are far smaller than the
-        scored rows (one row per distinct value of a column and day).
+        parts = []
+        if self.numeric_cols:
+            parts.append(_long(self.baseline, [], self.numeric_cols, True)
+                         .groupBy("column_name").agg(
+                             F.count(F.lit(1)).alias("baseline_rows"),
+                             F.count_distinct("value").alias("baseline_distinct"),
+                             F.stddev_pop("value").alias("baseline_std")))
+        if self.categorical_cols:
+            parts.append(_long(self.baseline, [], self.categorical_cols, False)
+                         .groupBy("column_name").agg(
+                             F.count(F.lit(1)).alias("baseline_rows"),
+                             F.count_distinct("value").alias("baseline_distinct"),
+                             F.lit(None).cast("double").alias("baseline_std")))
+        return _union(parts)
+
+    def counts(self, numeric: bool) -> tuple[DataFrame, DataFrame]:
+        """(batch counts, baseline counts) of the numeric or categorical columns.
+
+        Batch counts are (batch, column, value, cur) and baseline counts
+        (column, value, ref), both for non-null values.  Several statistics
+        read them, so they are persisted once per job; they are far smaller
+        than the scored rows (one row per distinct value of a column and day).
         """
-        return self._memo(f"aligned_{numeric}",
-                          lambda: self._build_aligned(numeric).persist())
+        return self._memo(f"counts_{numeric}", lambda: self._build_counts(numeric))
 
-    def release(self) -> None:
-        """Drop the persisted count tables of this job."""
-        for name, df in self._plans.items():
-            if name.startswith("aligned_"):
-                df.unpersist()
-        self._plans.clear()
-
-    def _build_aligned(self, numeric: bool) -> DataFrame:
+    def _build_counts(self, numeric: bool) -> tuple[DataFrame, DataFrame]:
         cols = self.numeric_cols if numeric else self.categorical_cols
         b = self.batch_col
         cur = (_long(self.scored, [b], cols, numeric).where(F.col("value").isNotNull())
                .groupBy(b, "column_name", "value").agg(F.count(F.lit(1)).alias("cur")))
         ref = (_long(self.baseline, [], cols, numeric).where(F.col("value").isNotNull())
                .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("ref")))
-        pairs = self.batch_columns().where(F.col("is_numeric") == F.lit(numeric)) \
-                    .select(b, "column_name")
-        ref_per_batch = ref.join(pairs, "column_name")
-        return (cur.join(ref_per_batch, [b, "column_name", "value"], "full_outer")
-                .select(b, "column_name", "value",
-                        F.coalesce("ref", F.lit(0)).cast("long").alias("ref"),
-                        F.coalesce("cur", F.lit(0)).cast("long").alias("cur")))
+        return cur.persist(), ref.persist()
+
+    def release(self) -> None:
+        """Drop the persisted count tables of this job."""
+        for name, value in self._plans.items():
+            if name.startswith("counts_"):
+                for df in value:
+                    df.unpersist()
+        self._plans.clear()
 
     # ----- statistics ---------------------------------------------------
     def discrete(self) -> DataFrame:
@@ -250,12 +182,19 @@ class DriftJob:
 
     def _discrete(self) -> DataFrame:
         keys = [self.batch_col, "column_name"]
-        return (distribution_stats(self._aligned(True), keys)
-                .unionByName(distribution_stats(self._aligned(False), keys)))
+        parts = [matched_stats(*self.counts(kind), keys, ["column_name"])
+                 for kind, cols in ((True, self.numeric_cols), (False, self.categorical_cols))
+                 if cols]
+        return _union(parts)
 
     def continuous(self) -> DataFrame:
-        return self._memo("continuous", lambda: continuous_stats(
-            self._aligned(True), [self.batch_col, "column_name"], self.num_buckets))
+        if not self.numeric_cols:
+            schema = (f"`{self.batch_col}` date, column_name string, ks_statistic double, "
+                      "ks_p_value double, wasserstein double")
+            return self.scored.sparkSession.createDataFrame([], schema)
+        return self._memo("continuous", lambda: distance_stats(
+            *self.counts(True), [self.batch_col, "column_name"], ["column_name"],
+            self.num_buckets))
 
     def methods(self) -> DataFrame:
         """Per batch and column: baseline rows, distinct values and the test."""
@@ -264,12 +203,15 @@ class DriftJob:
     def _methods(self) -> DataFrame:
         b = self.batch_col
         d = self.discrete().select(b, "column_name", "distinct_values")
-        base = self.baseline_columns().select("column_name", "baseline_rows", "baseline_std")
+        base = self.baseline_columns().select("column_name", "baseline_rows",
+                                              "baseline_distinct", "baseline_std")
         out = (self.batch_columns().join(d, [b, "column_name"], "left")
                .join(base, "column_name", "left")
                .withColumn("baseline_rows", F.coalesce("baseline_rows", F.lit(0)).cast("long"))
                .withColumn("distinct_values",
-                           F.coalesce("distinct_values", F.lit(0)).cast("long")))
+                           F.coalesce("distinct_values", "baseline_distinct", F.lit(0))
+                           .cast("long"))
+               .drop("baseline_distinct"))
         numeric, distinct = F.col("is_numeric"), F.col("distinct_values")
         method = (F.when(F.col("baseline_rows") > LARGE_BASELINE_ROWS,
                          F.when(numeric & (distinct > FEW_DISTINCT), F.lit(METHOD_WASSERSTEIN))
@@ -374,7 +316,8 @@ class DriftJob:
             return pairs.join(js, b, "left")
         pairs = self.scored.select(b).distinct()
         job = DriftJob(self.scored, self.baseline, b, [prediction_col], [], self.num_buckets)
-        js = distribution_stats(job._aligned(True), [b, "column_name"]).select(b, "js_distance")
+        js = matched_stats(*job.counts(True), [b, "column_name"], ["column_name"]) \
+            .select(b, "js_distance")
         return pairs.join(js, b, "left")
 
     def drifted_columns(self) -> DataFrame:
@@ -406,6 +349,9 @@ class DriftJob:
         """Categorical values present in a batch but absent from the baseline."""
         b = self.batch_col
         cols = self.categorical_cols
+        if not cols:
+            return self.scored.sparkSession.createDataFrame(
+                [], f"`{b}` date, column_name string, value string, rows bigint")
         cur = (_long(self.scored, [b], cols, False).where(F.col("value").isNotNull())
                .groupBy(b, "column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
         ref = (_long(self.baseline, [], cols, False).where(F.col("value").isNotNull())
@@ -444,19 +390,8 @@ def drift_by_group(scored: DataFrame, baseline: DataFrame, group_col: str,
     ref = (baseline.where(F.col(value_col).isNotNull())
            .groupBy(group_col, F.col(value_col).cast("double").alias("value"))
            .agg(F.count(F.lit(1)).alias("ref")))
-    ref_per_batch = _null_safe_join(ref, groups.select(batch_col, group_col), [group_col])
-    c, r = cur.alias("c"), ref_per_batch.alias("r")
-    cond = ((F.col(f"c.{batch_col}") == F.col(f"r.{batch_col}"))
-            & F.col(f"c.{group_col}").eqNullSafe(F.col(f"r.{group_col}"))
-            & (F.col("c.value") == F.col("r.value")))
-    present = F.col(f"c.{batch_col}").isNotNull()
-    merged = c.join(r, cond, "full_outer").select(
-        F.when(present, F.col(f"c.{batch_col}")).otherwise(F.col(f"r.{batch_col}")).alias(batch_col),
-        F.when(present, F.col(f"c.{group_col}")).otherwise(F.col(f"r.{group_col}")).alias(group_col),
-        F.when(present, F.col("c.value")).otherwise(F.col("r.value")).alias("value"),
-        F.coalesce(F.col("r.ref"), F.lit(0)).cast("long").alias("ref"),
-        F.coalesce(F.col("c.cur"), F.lit(0)).cast("long").alias("cur"))
-    js = distribution_stats(merged, [batch_col, group_col]).select(batch_col, group_col, "js_distance")
+    js = matched_stats(cur, ref, [batch_col, group_col], [group_col]) \
+        .select(batch_col, group_col, "js_distance")
     g, r = groups.alias("g"), ref_rows.alias("r")
     with_rows = g.join(r, F.col(f"g.{group_col}").eqNullSafe(F.col(f"r.{group_col}")), "left") \
                  .select(F.col(f"g.{batch_col}").alias(batch_col),

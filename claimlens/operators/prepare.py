@@ -226,7 +226,7 @@ def feature_profile(records: DataFrame, numeric_like: list[str] | None = None,
     long = records.select(F.expr(
         f"stack({len(columns)}, {parts}) AS (column_name, num_value, text_value)"))
     distinct = (long.where(F.col("num_value").isNotNull() | F.col("text_value").isNotNull())
-                .groupBy("column_name", "num_value", "text_value").agg()
+                .distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("_d")))
     return (profile.join(distinct, "column_name", "left")
             .select("column_name", "non_null", "null_count",

@@ -7,7 +7,8 @@ import math
 
 import pytest
 
-from claimlens.operators.drift import DriftJob, distribution_stats, retrain_gate
+from claimlens.operators.distribution import matched_stats
+from claimlens.operators.drift import DriftJob, retrain_gate
 
 D1, D2, D3 = dt.date(2025, 7, 1), dt.date(2025, 7, 2), dt.date(2025, 7, 3)
 
@@ -69,15 +70,13 @@ def test_method_choice_small_baseline(spark):
 
 
 def test_gate_examples(spark):
-    base = [0] * 100
-    cur = [(D1, 1)] * 56 + [(D1, 0)] * 44 + [(D2, 1)] * 57 + [(D2, 0)] * 43
-    merged = spark.createDataFrame(
-        [(D1, "p", 0.0, 100, 44), (D1, "p", 1.0, 0, 56), (D2, "p", 0.0, 100, 43), (D2, "p", 1.0, 0, 57)],
-        "batch_date date, column_name string, value double, ref long, cur long")
+    cur = spark.createDataFrame(
+        [(D1, "p", 0.0, 44), (D1, "p", 1.0, 56), (D2, "p", 0.0, 43), (D2, "p", 1.0, 57)],
+        "batch_date date, column_name string, value double, cur long")
+    ref = spark.createDataFrame([("p", 0.0, 100)], "column_name string, value double, ref long")
     js = {r["batch_date"]: r["js_distance"]
-          for r in distribution_stats(merged, ["batch_date", "column_name"]).collect()}
+          for r in matched_stats(cur, ref, ["batch_date", "column_name"], ["column_name"]).collect()}
     assert js[D1] == pytest.approx(0.499988, abs=1e-6) and js[D2] == pytest.approx(0.505921, abs=1e-6)
-    assert base and cur
     days = spark.createDataFrame([(D1, 0.1), (D2, 0.5), (D3, 0.2)], "batch_date date, js_distance double")
     got = sorted((r["batch_date"], r["retrain"]) for r in retrain_gate(days).collect())
     assert got == [(D1, False), (D2, True)]
