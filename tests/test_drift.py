@@ -88,3 +88,44 @@ def test_missing_share_counts_nan_and_null(spark):
     job = DriftJob(cur, cur.limit(0), numeric_cols=["x"], categorical_cols=[])
     row = job.missing_shares().first()
     assert (row["rows"], row["missing"], row["share"]) == (4, 2, 0.5)
+
+
+def _brute_distances(base, cur):
+    """KS statistic and Wasserstein distance of two samples, by direct evaluation."""
+    xs = sorted(set(base) | set(cur))
+
+    def cdf(sample, x):
+        return sum(1 for v in sample if v <= x) / len(sample)
+
+    ks = max(abs(cdf(base, x) - cdf(cur, x)) for x in xs)
+    w = sum(abs(cdf(base, x) - cdf(cur, x)) * (xs[i + 1] - x) for i, x in enumerate(xs[:-1]))
+    return ks, w
+
+
+def test_distances_match_brute_force(spark):
+    import random
+
+    rng = random.Random(17)
+    base = [float(rng.randint(0, 40)) for _ in range(300)]
+    batches = {
+        D1: [float(rng.randint(-10, 30)) for _ in range(500)],   # hot day, below the range
+        D2: [float(rng.randint(20, 60)) for _ in range(40)],     # beyond the range
+        D3: [5.0] * 7,                                           # one value only
+    }
+    job = _job(spark, base, [(d, v) for d, vals in batches.items() for v in vals])
+    ks = {r["batch_date"]: r["statistic"] for r in job.ks().collect()}
+    w = {r["batch_date"]: r["distance"] for r in job.wasserstein().collect()}
+    for day, vals in batches.items():
+        want_ks, want_w = _brute_distances(base, vals)
+        assert ks[day] == pytest.approx(want_ks, abs=1e-12)
+        assert w[day] == pytest.approx(want_w, rel=1e-9, abs=1e-9)
+
+
+def test_batch_without_values_counts_baseline_values(spark):
+    cur = spark.createDataFrame([(D1, 1.0), (D1, 2.0), (D2, None)], "batch_date date, x double")
+    base = spark.createDataFrame([(1.0,), (3.0,), (4.0,)], "x double")
+    job = DriftJob(cur, base, numeric_cols=["x"], categorical_cols=[])
+    rows = {r["batch_date"]: r for r in job.methods().collect()}
+    assert rows[D1]["distinct_values"] == 4 and rows[D2]["distinct_values"] == 3
+    scores = {r["batch_date"]: r for r in job.column_scores().collect()}
+    assert scores[D2]["score"] is None and scores[D2]["drifted"] is False
