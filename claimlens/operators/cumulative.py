@@ -16,6 +16,10 @@ and shifted by the totals of the group's earlier buckets:
    their measured size is under the broadcast threshold) and added to
    in-bucket running sums.
 
+The bounds are fixed once computed (checkpointed, or read as literals for a
+single group), so every stage that reads them agrees on the buckets even
+when a stage is recomputed.
+
 Equal order values always fall in the same bucket, so ties are never split.
 """
 
@@ -26,6 +30,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.session import materialize
+
 DEFAULT_BUCKETS = 64
 BOUND_ACCURACY = 10000
 
@@ -56,7 +62,11 @@ def quantile_buckets(df: DataFrame, keys: list[str], order_col: str,
     sketch = F.percentile_approx(F.col(order_col).cast("double"), probs,
                                  BOUND_ACCURACY).alias("__bounds")
     if keys:
-        joined = _null_safe_join(df, df.groupBy(*keys).agg(sketch), keys)
+        # Sketch merges depend on arrival order, so the bounds are computed once
+        # and checkpointed: a stage rerun after a lost executor then reuses the
+        # same bounds instead of drawing slightly different ones.
+        bounds = materialize(df.groupBy(*keys).agg(sketch))
+        joined = _null_safe_join(df, bounds, keys)
     else:
         # One group: the bounds are num_buckets - 1 numbers, read once.
         row = df.agg(sketch).first()
