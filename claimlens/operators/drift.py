@@ -38,7 +38,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
-from claimlens.operators.cumulative import _null_safe_join
 from claimlens.operators.distribution import distance_stats, matched_stats
 
 BATCH_COL = "batch_date"
