@@ -13,7 +13,7 @@ a pruned Parquet scan, a partially aggregated shuffle and a projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,8 +164,6 @@ def categorical_codes(records: DataFrame, columns: list[str] | None = None) -> D
     small per column (bounded by the categories, not the rows), so ranking it
     per column is cheap.
     """
-    from pyspark.sql import Window
-
     columns = C.CATEGORICAL_COLS if columns is None else columns
     parts = ", ".join(f"'{c}', `{c}`" for c in columns)
     pairs = records.select(

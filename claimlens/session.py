@@ -52,8 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder "
                 "(for example an object store or HDFS path)")
-        root = tempfile.mkdtemp(prefix="claimlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="claimlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
