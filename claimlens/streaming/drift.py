@@ -1,9 +1,10 @@
 """Streaming drift monitoring: the daily drift report kept current as rows arrive.
 
-Each micro-batch of scored rows is landed under its epoch id (dynamic
-partition overwrite, so a replayed epoch replaces its own rows instead of
-adding them again).  The days (batch dates) the micro-batch touched, late
-days included, are then recomputed from all landed rows of those days
+Each micro-batch of scored rows is landed under (day, epoch id) partitions
+(dynamic partition overwrite, so a replayed epoch replaces its own rows
+instead of adding them again).  The days (batch dates) the micro-batch
+touched, late days included, are then recomputed from the landed rows of
+those days only (partition pruning reads just their folders)
 against the baseline, and their report rows replace the old ones (again a
 dynamic partition overwrite, by day).  A day's report depends only on that
 day's rows and the baseline, so the final report equals the batch report
@@ -36,11 +37,12 @@ class DriftReportUpdater:
         spark = batch.sparkSession
         rows = batch.withColumn("_epoch", F.lit(int(epoch_id)))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_epoch").parquet(self.landed))
+         .partitionBy(self.batch_col, "_epoch").parquet(self.landed))
         touched = [r[0] for r in batch.select(self.batch_col).distinct().collect()]
         if not touched:
             return
-        landed = spark.read.parquet(self.landed).where(F.col(self.batch_col).isin(touched))
+        landed = (spark.read.schema(batch.schema.add("_epoch", "long"))
+                  .parquet(self.landed).where(F.col(self.batch_col).isin(touched)))
         job = DriftJob(landed.drop("_epoch"), self.baseline, self.batch_col)
         report = job.daily_report().withColumn(self.batch_col, F.col("timestamp").cast("date"))
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
