@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 
 from claimlens.session import materialize
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 256
+# Rows per hash bucket that ranking aims for (a bucket is one window task).
+ROWS_PER_HASH_BUCKET = 500_000
 BOUND_ACCURACY = 10000
 
 
@@ -126,12 +128,18 @@ def running_sums(df: DataFrame, keys: list[str], order_cols: list[str],
     return out
 
 
+def hash_buckets_for(rows: int) -> int:
+    """Hash buckets for ``rows`` rows: about 500,000 rows each, 1,024 at least."""
+    return int(min(1 << 22, max(1024, -(-rows // ROWS_PER_HASH_BUCKET))))
+
+
 def hash_ranks(df: DataFrame, keys: list[str], uniform_col: str, order_cols: list[str],
                num_buckets: int = 1024, rank_col: str = "rank") -> DataFrame:
     """1-based rank of each row within its group in ``order_cols`` order.
 
     ``uniform_col`` is a value in [0, 1) that orders rows like ``order_cols``
-    (a seeded hash), so equal-width buckets are balanced without sampling.
+    (a seeded hash), so equal-width buckets are balanced without sampling;
+    size ``num_buckets`` with :func:`hash_buckets_for` from the row count.
     """
     bucketed = df.withColumn(
         "__hb", F.least(F.floor(F.col(uniform_col) * num_buckets),

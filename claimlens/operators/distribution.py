@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.stats import chi_square_upper_p, kolmogorov_q, normal_two_sided_p
-from claimlens.operators.cumulative import _null_safe_join, running_sums
+from claimlens.operators.cumulative import DEFAULT_BUCKETS, _null_safe_join, running_sums
 from claimlens.session import materialize
 
 _LN2 = math.log(2.0)
@@ -148,7 +148,7 @@ def _rank_lookup(points: DataFrame, base: DataFrame, keys: list[str], ref_keys:
 
 
 def distance_stats(cur: DataFrame, ref: DataFrame, keys: list[str], ref_keys: list[str],
-                   num_buckets: int = 64) -> DataFrame:
+                   num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Kolmogorov-Smirnov statistic and p-value, and the Wasserstein distance.
 
     With batch points ``c_1 < ... < c_n`` (distribution function ``Fc``) and

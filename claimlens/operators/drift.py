@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
+from claimlens.operators.cumulative import DEFAULT_BUCKETS
 from claimlens.operators.distribution import distance_stats, matched_stats
 from claimlens.operators.registry import production_run_sql
 
@@ -98,7 +99,7 @@ class DriftJob:
 
     def __init__(self, scored: DataFrame, baseline: DataFrame, batch_col: str = BATCH_COL,
                  numeric_cols: list[str] | None = None,
-                 categorical_cols: list[str] | None = None, num_buckets: int = 64):
+                 categorical_cols: list[str] | None = None, num_buckets: int = DEFAULT_BUCKETS):
         self.scored = scored
         self.baseline = baseline
         self.batch_col = batch_col
