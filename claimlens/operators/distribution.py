@@ -110,18 +110,22 @@ def matched_stats(cur: DataFrame, ref: DataFrame, keys: list[str],
 
 
 def _ranked_baseline(ref: DataFrame, ref_keys: list[str], num_buckets: int) -> DataFrame:
-    """Baseline values with rank, ``Fb`` and ``G`` (integral of ``Fb`` up to the value)."""
+    """Baseline values with rank, ``Fb`` and ``G`` (integral of ``Fb`` up to the value).
+
+    ``G(v_j) = sum over l < j of r_l (v_j - v_l) / n`` (summation by parts of
+    the step function), so one running-sum pass over counts and
+    count-weighted values gives both ``Fb`` and ``G``.
+    """
     totals = ref.groupBy(*ref_keys).agg(F.sum("ref").alias("n_ref"))
-    cum = running_sums(ref.withColumn("_one", F.lit(1)), ref_keys, ["value"], ["ref", "_one"],
-                       num_buckets=num_buckets, next_col="_next_v")
+    weighted = ref.withColumn("_one", F.lit(1)).withColumn("_rv", F.col("ref") * F.col("value"))
+    cum = running_sums(weighted, ref_keys, ["value"], ["ref", "_one", "_rv"],
+                       num_buckets=num_buckets)
     cum = _null_safe_join(cum, totals, ref_keys)
-    fb = F.col("cum_ref") / F.col("n_ref")
-    step = cum.select(*ref_keys, "value", "ref", F.col("cum__one").alias("rank"),
-                      fb.alias("fb"),
-                      (fb * F.coalesce(F.col("_next_v") - F.col("value"), _lit0())).alias("_g"))
-    g = running_sums(step, ref_keys, ["value"], ["_g"], num_buckets=num_buckets)
-    return g.select(*ref_keys, "value", "ref", "rank", "fb",
-                    (F.col("cum__g") - F.col("_g")).alias("g"))
+    below = F.col("cum_ref") - F.col("ref")
+    below_rv = F.col("cum__rv") - F.col("_rv")
+    return cum.select(*ref_keys, "value", "ref", F.col("cum__one").alias("rank"),
+                      (F.col("cum_ref") / F.col("n_ref")).alias("fb"),
+                      ((below * F.col("value") - below_rv) / F.col("n_ref")).alias("g"))
 
 
 def _rank_lookup(points: DataFrame, base: DataFrame, keys: list[str], ref_keys: list[str],
@@ -201,7 +205,7 @@ def distance_stats(cur: DataFrame, ref: DataFrame, keys: list[str], ref_keys: li
     seg = _null_safe_join(seg, lt, keys + ["value"])
     star = base.select(*ref_keys, (F.col("rank") - 1).alias("_n_lt"),
                        F.col("value").alias("_vs"), F.col("g").alias("_gs"))
-    seg = materialize(_left_join(seg, star, ref_keys + ["_n_lt"]))
+    seg = _left_join(seg, star, ref_keys + ["_n_lt"])
     a, bb, k = F.col("value"), F.col("b_val"), F.col("fc")
     x_star = F.when(F.col("_vs").isNull() | (F.col("_vs") > bb), bb) \
               .when(F.col("_vs") < a, a).otherwise(F.col("_vs"))
