@@ -41,6 +41,7 @@ from claimlens import columns as C
 from claimlens.operators.cumulative import DEFAULT_BUCKETS
 from claimlens.operators.distribution import distance_stats, matched_stats
 from claimlens.operators.registry import production_run_sql
+from claimlens.session import materialize
 
 BATCH_COL = "batch_date"
 LARGE_BASELINE_ROWS = 1000
@@ -179,7 +180,13 @@ class DriftJob:
 
     # ----- statistics ---------------------------------------------------
     def discrete(self) -> DataFrame:
-        return self._memo("discrete", self._discrete)
+        """Discrete statistics per (batch, column), computed once per job.
+
+        One row per batch and column at any data size, so the table is
+        checkpointed and every report of the job reads it instead of
+        re-deriving it.
+        """
+        return self._memo("discrete", lambda: materialize(self._discrete()))
 
     def _discrete(self) -> DataFrame:
         keys = [self.batch_col, "column_name"]
@@ -193,9 +200,9 @@ class DriftJob:
             schema = (f"`{self.batch_col}` date, column_name string, ks_statistic double, "
                       "ks_p_value double, wasserstein double")
             return self.scored.sparkSession.createDataFrame([], schema)
-        return self._memo("continuous", lambda: distance_stats(
+        return self._memo("continuous", lambda: materialize(distance_stats(
             *self.counts(True), [self.batch_col, "column_name"], ["column_name"],
-            self.num_buckets))
+            self.num_buckets)))
 
     def methods(self) -> DataFrame:
         """Per batch and column: baseline rows, distinct values and the test."""
@@ -224,7 +231,7 @@ class DriftJob:
 
     def column_scores(self) -> DataFrame:
         """Per batch and column: method, all statistics, score and drift flag."""
-        return self._memo("column_scores", self._column_scores)
+        return self._memo("column_scores", lambda: materialize(self._column_scores()))
 
     def _column_scores(self) -> DataFrame:
         b = self.batch_col
