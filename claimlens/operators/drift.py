@@ -18,18 +18,15 @@ Flags and the predicted class count as numeric; text is compared exactly.
 Nulls and NaN are dropped on both sides before any statistic.
 
 Plan shape.  Each side is unpivoted into long ``(column_name, value)`` rows
-and collapsed to value counts with a partially aggregated shuffle.  The
-baseline's counts are matched to every batch by one equi-join on the column
-name against the (batch, column) list, so the extra rows are bounded by
-``batches x distinct baseline values``, never by the batch data.  A full
-outer join on (batch, column, value) then lines both sides up, and:
-
-* the discrete statistics (Jensen-Shannon, chi-square, z) are sums over the
-  value rows of a (batch, column): one grouped aggregate;
-* the continuous ones (Kolmogorov-Smirnov, Wasserstein) need both empirical
-  distribution functions at every value, i.e. running sums in value order,
-  computed by :func:`claimlens.operators.cumulative.running_sums` so that a
-  hot (batch, column) never lands in one task.
+and collapsed to value counts with a partially aggregated shuffle (the
+counts are persisted for the job).  The statistics come from
+:mod:`claimlens.operators.distribution`, which never copies the baseline per
+batch: discrete tests left-join batch counts to baseline counts, and the
+Kolmogorov-Smirnov and Wasserstein distances use as-of lookups of the
+baseline's distribution function over one merge of baseline rows and batch
+points per column, with bucketed running sums so that a hot (batch, column)
+never lands in one task.  The resulting per (batch, column) tables are small
+at any data size; they are checkpointed once and every report reads them.
 """
 
 from __future__ import annotations
