@@ -8,6 +8,12 @@ file sink; records with an invalid flag go to a quarantine file sink.  The
 file sinks commit each micro-batch once through their metadata logs and the
 checkpoints record the source offsets, so a stop and restart at any point
 resumes without gaps or repeats.
+
+The watermark bounds the de-duplication state.  Spark treats a row whose
+arrival time is more than ``delay`` behind the newest arrival time already
+seen as late and drops it, so ``delay`` must exceed the largest lag between
+files' arrival times (files land in arrival order, so the default of seven
+days leaves a wide margin).
 """
 
 from __future__ import annotations
