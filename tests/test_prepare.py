@@ -72,3 +72,19 @@ def test_sample_exact_sizes_and_seed(spark, small_dir):
     c = {r[0] for r in sampling.sample_exact(pol, 100, 7).collect()}
     assert len(a) == 100 and a == b and a != c
     assert sampling.sample_exact(pol, n + 50).count() == n
+
+
+def test_quick_features_sample_and_layout(spark, small_dir):
+    from claimlens.plans import reports
+
+    full = reports.prepare_full_features(spark, small_dir)
+    quick = reports.prepare_quick_features(spark, small_dir, n=300)
+    assert quick.columns == [C.ID_COL] + C.QUICK_FEATURE_COLS + [C.LABEL_COL]
+    assert quick.count() == 300 == quick.select(C.ID_COL).distinct().count()
+    joined = quick.join(full.select(C.ID_COL, *C.QUICK_FEATURE_COLS, C.LABEL_COL)
+                        .toDF(C.ID_COL, *[f"f_{c}" for c in C.QUICK_FEATURE_COLS + [C.LABEL_COL]]),
+                        C.ID_COL)
+    for c in C.QUICK_FEATURE_COLS + [C.LABEL_COL]:
+        assert joined.where(~F.col(c).eqNullSafe(F.col(f"f_{c}"))).count() == 0
+    everyone = reports.prepare_quick_features(spark, small_dir, n=10_000).count()
+    assert everyone == full.count()
