@@ -150,7 +150,8 @@ def _node_pairs(prints: DataFrame, most: int) -> list[tuple[int, DataFrame]]:
     """Pairs of subtries to walk, as (level, table of one and other) for each level at which some end."""
     found, level = [], 0
     rows = prints.count()
-    pairs = prints.sparkSession.createDataFrame([(0, 0, 2 * rows)], "one long, other long, size long")
+    # Read back from the checkpoint, the root's zeros are no constants that would turn the joins below into products.
+    pairs = materialize(prints.sparkSession.createDataFrame([(0, 0, 2 * rows)], "one long, other long, size long"))
     while True:
         ready = F.col("size") <= 2 * SUBTRIE if level < 64 else F.lit(True)
         found.append((level, pairs.where(ready).select("one", "other")))
