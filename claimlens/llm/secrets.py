@@ -8,8 +8,8 @@ runs on every text.
 
 The index holds only trigrams that some rule asks for, so its size is bounded by
 the number of documents times a constant.  Everything is a DataFrame expression.
-The texts are shuffled once, to meet their candidates' rules; the candidates'
-side is hashed, so the texts are not sorted.
+Candidates are few as a rule and are then broadcast, so the texts stay where they
+are read; if a count shows too many for that, both are shuffled.
 
 Defined cases: a null text counts as empty and has no spans; documents that share
 an id and a text share their entries in the index; positions count code points,
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.trigrams import required_trigrams
+from claimlens.session import materialize
 from claimlens.sources.tables import read_table
 
 
@@ -53,6 +54,8 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 MASK = "[SECRET]"
+#: Candidates (about 100 bytes each) that are sent to all executors at most.
+BROADCAST_ROWS = 200_000
 
 
 def _key(docs: DataFrame) -> list[Column]:
@@ -62,9 +65,9 @@ def _key(docs: DataFrame) -> list[Column]:
 
 def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The inverted index: a row for each trigram and document that holds it."""
-    text = F.lower(docs["text"])
-    held = F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return docs.select(F.explode(held).alias("trigram"), *_key(docs))
+    folded = docs.select(F.lower("text").alias("folded"), *_key(docs))
+    held = F.array_compact(F.array(*[F.when(F.contains("folded", F.lit(t)), F.lit(t)) for t in trigrams]))
+    return folded.select(F.explode(held).alias("trigram"), "_id", "_text")
 
 
 def candidate_rules(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -111,7 +114,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """A row per document: ``row`` (its columns) and ``spans``, sorted by start and rule."""
     scanned = {r.kind for r in rules if not required_trigrams(r.pattern)}
     keyed = docs.select(F.struct("*").alias("row"), F.coalesce(docs["text"], F.lit("")).alias("_whole"), *_key(docs))
-    joined = keyed.join(candidate_rules(docs, rules).hint("shuffle_hash"), ["_id", "_text"], "left")
+    candidates = materialize(candidate_rules(docs, rules))
+    # Few candidates go to where the texts are; many are hashed where both meet.
+    way = "broadcast" if candidates.count() <= BROADCAST_ROWS else "shuffle_hash"
+    joined = keyed.join(candidates.hint(way), ["_id", "_text"], "left")
     empty = F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")
     spans = [
         _spans(F.col("_whole"), r, i) if r.kind in scanned

@@ -23,9 +23,9 @@ def required_trigrams(pattern: str) -> list[Clause]:
 
 def _close(stretch: set[str], clauses: list[Clause]) -> set[str]:
     """End a stretch of known spellings and note what it demands."""
-    ways = frozenset(frozenset(s[i:i + 3].lower() for i in range(len(s) - 2)) for s in stretch)
-    if all(ways):
-        clauses.append(ways)
+    ways = {frozenset(s[i:i + 3].lower() for i in range(len(s) - 2)) for s in stretch}
+    if all(ways):  # a way that asks for more than another one adds nothing
+        clauses.append(frozenset(w for w in ways if not any(other < w for other in ways)))
     return {""}
 
 
