@@ -8,17 +8,13 @@ import tempfile
 
 import pytest
 
+from scales import data_dir
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
-def data_dir(scale: str) -> str:
-    """Folder of the tables at ``scale`` (sf0.001, sf0.01, sf0.1 or odd)."""
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from claimlens.session import build_session

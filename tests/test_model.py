@@ -48,7 +48,7 @@ def test_candidates_are_seeded_and_in_range():
 
 def test_model_learns_on_held_out_rows(spark):
     from claimlens.operators import sampling
-    from conftest import data_dir
+    from scales import data_dir
 
     prepared = prepare.prepare_features(T.read_policy_records(spark, data_dir("sf0.01")))
     labelled = prepared.where(F.col(C.LABEL_COL).isNotNull())
