@@ -1,19 +1,16 @@
 """Streaming scoring of policy records as they arrive.
 
 Records are read from a folder of arriving Parquet files with the declared
-schema.  Valid records are de-duplicated on (policy id, arrival time) under a
-watermark on the arrival time (copies of a policy are identical, so they
-share it), scored with a fitted model inside the stream and written by the
-file sink; records with an invalid flag go to a quarantine file sink.  The
-file sinks commit each micro-batch once through their metadata logs and the
-checkpoints record the source offsets, so a stop and restart at any point
-resumes without gaps or repeats.
-
-The watermark bounds the de-duplication state.  Spark treats a row whose
-arrival time is more than ``delay`` behind the newest arrival time already
-seen as late and drops it, so ``delay`` must exceed the largest lag between
-files' arrival times (files land in arrival order, so the default of seven
-days leaves a wide margin).
+schema.  Valid records are scored with a fitted model inside the stream;
+records with an invalid flag go to a quarantine.  Both go to file sinks, which
+commit each micro-batch once through their metadata logs, while the checkpoints
+record the source offsets.  So a stop and restart at any point resumes without
+gaps or repeats.
+
+No row is ever too late, whatever the order in which files land.  A policy may
+arrive again in a later file; its copies are identical and so are their scores,
+and :func:`read_scored` returns one row for each policy.  The stream itself keeps
+no state that would grow with the policies seen.
 """
 
 from __future__ import annotations
@@ -29,8 +26,6 @@ from claimlens import columns as C
 from claimlens.operators import model as M
 from claimlens.operators import prepare
 
-DEDUP_DELAY = "7 days"
-
 
 def read_record_stream(spark: SparkSession, source: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,18 +36,20 @@ def read_record_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def scored_stream(records: DataFrame, model: PipelineModel, run_id: str,
-                  delay: str = DEDUP_DELAY) -> DataFrame:
-    """Valid, de-duplicated records scored by ``model``."""
-    valid = (records.where(prepare.all_flags_valid())
-             .withWatermark("received_at", delay)
-             .dropDuplicates([C.ID_COL, "received_at"]))
+def scored_stream(records: DataFrame, model: PipelineModel, run_id: str) -> DataFrame:
+    """Valid records scored by ``model``."""
+    valid = records.where(prepare.all_flags_valid())
     prepared = valid.select(*prepare.prepared_columns(extra=["record_date"]))
     return (M.predict(model, prepared, [C.ID_COL, "record_date"])
             .withColumn(C.RUN_ID_COL, F.lit(run_id))
             .select(C.ID_COL, C.RUN_ID_COL, C.PROBABILITY_COL, C.PREDICTION_COL, "record_date"))
 
 
+def read_scored(spark: SparkSession, out: str) -> DataFrame:
+    """What the stream has scored so far, one row per policy."""
+    return spark.read.parquet(out).dropDuplicates([C.ID_COL])
+
+
 def quarantine_stream(records: DataFrame) -> DataFrame:
     """Records with an invalid flag, with their bad columns and raw values."""
     return (prepare.invalid_flag_arrays(records.select(C.ID_COL, "record_date", "received_at",

@@ -17,12 +17,13 @@ from claimlens.sources import tables as T
 from claimlens.streaming import counts, drift, scoring
 
 
-def _waves(df, order_col, landing, slices=6, waves=3):
+def _waves(df, order_col, landing, slices=6, waves=3, newest_first=False):
     sliced = quantile_buckets(df.withColumn("_t", F.col(order_col).cast("double")), [], "_t",
                               slices, "_s").drop("_t")
     per = slices // waves
     for w in range(waves):
-        for s in range(w * per, (w + 1) * per):
+        wave = range(w * per, (w + 1) * per)
+        for s in (slices - 1 - s for s in wave) if newest_first else wave:
             sliced.where(F.col("_s") == s).drop("_s").write.parquet(
                 os.path.join(landing, f"arrival_{s:02d}"))
         yield w
@@ -66,10 +67,11 @@ def test_scoring_stream_exactly_once(spark, odd_dir):
     prepared = prepare.prepare_features(records)
     model = M.fit(prepared.where(F.col(C.LABEL_COL).isNotNull()),
                   M.GbtParams(n_estimators=3, max_depth=2))
-    for _ in _waves(records, "received_at", landing):
+    # Several files per slice, the newest slices first: no row may count as late.
+    for _ in _waves(records.repartition(3), "received_at", landing, newest_first=True):
         scoring.run_scoring_until_caught_up(spark, landing, model, "run-x", out, quarantine, ckpt,
                                             max_files_per_trigger=2)
-    streamed = spark.read.parquet(out).select(C.ID_COL, C.RUN_ID_COL, C.PROBABILITY_COL,
+    streamed = scoring.read_scored(spark, out).select(C.ID_COL, C.RUN_ID_COL, C.PROBABILITY_COL,
                                               C.PREDICTION_COL)
     batch = M.predict(model, prepared, [C.ID_COL]).select(
         C.ID_COL, F.lit("run-x").alias(C.RUN_ID_COL), C.PROBABILITY_COL, C.PREDICTION_COL)
