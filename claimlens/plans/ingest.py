@@ -4,7 +4,8 @@ Records are read with the declared schema.  Valid policies (all flags exactly
 ``Yes``/``No``) are written once each with flags as 0/1, partitioned by
 record date; invalid ones go to the quarantine table with their bad columns
 and raw values.  Both writes use dynamic partition overwrite, so a rerun
-for some dates replaces only those dates.
+for some dates replaces only those dates; a covered date that has no rows any
+more is overwritten with none.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from claimlens.session import scratch_path
 from claimlens.sources import tables as T
 
 
-def _write_by_date(df: DataFrame, path: str) -> None:
+def _write_by_date(df: DataFrame, path: str, dates: list[dt.date] | None) -> None:
     """Dynamic-overwrite write partitioned by record date.
 
     The ``rebalance`` hint groups rows of a date into few tasks (few files per
@@ -31,6 +32,13 @@ def _write_by_date(df: DataFrame, path: str) -> None:
     (df.hint("rebalance", "record_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("record_date").parquet(path))
+    spark = df.sparkSession
+    stored = spark.read.schema(df.schema).parquet(path).select("record_date").distinct()
+    covered = stored.where(F.col("record_date").isin(dates)) if dates else stored
+    # A date without new rows has no partition to overwrite, so its old rows are replaced here.
+    for row in covered.join(df.select("record_date").distinct(), "record_date", "left_anti").collect():
+        (spark.createDataFrame([], df.drop("record_date").schema)
+         .write.mode("overwrite").parquet(os.path.join(path, f"record_date={row.record_date}")))
 
 
 def ingest_policy_records(spark: SparkSession, folder: str, out_root: str | None = None,
@@ -46,12 +54,12 @@ def ingest_policy_records(spark: SparkSession, folder: str, out_root: str | None
         records = records.where(F.col("record_date").isin(list(dates)))
 
     prepared = prepare.prepare_features(records, extra=["record_date"])
-    _write_by_date(prepared, os.path.join(out_root, "prepared"))
+    _write_by_date(prepared, os.path.join(out_root, "prepared"), dates)
 
     quarantined = (prepare.invalid_flag_arrays(records.select(C.ID_COL, "record_date",
                                                               *C.FLAG_COLS))
                    .select(C.ID_COL, "invalid_columns", "raw_values", "record_date")
                    .dropDuplicates([C.ID_COL]))
-    _write_by_date(quarantined, os.path.join(out_root, "quarantine"))
+    _write_by_date(quarantined, os.path.join(out_root, "quarantine"), dates)
 
     return prepare.ingest_counts(records)
