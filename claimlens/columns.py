@@ -106,6 +106,14 @@ def prepared_feature_fields() -> list[T.StructField]:
     return fields
 
 
+def baseline_rows_schema() -> T.StructType:
+    """Declared schema of the holdout rows that training saves for each run."""
+    return T.StructType([
+        T.StructField(ID_COL, T.StringType()), *prepared_feature_fields(),
+        T.StructField(LABEL_COL, T.IntegerType()), T.StructField(PREDICTION_COL, T.IntegerType()),
+        T.StructField(PROBABILITY_COL, T.DoubleType()), T.StructField("run_id", T.StringType())])
+
+
 def scored_policies_schema() -> T.StructType:
     """Declared schema of the scored batches written by the scoring job."""
     fields = [

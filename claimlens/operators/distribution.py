@@ -69,7 +69,7 @@ def matched_stats(cur: DataFrame, ref: DataFrame, keys: list[str],
     agg = rows.groupBy(*keys).agg(
         F.first("n_cur").alias("n_cur"),
         F.sum(js_term).alias("_js"),
-        F.sum(F.when(hit, p).otherwise(_lit0())).alias("_p_hit"),
+        F.sum(F.when(hit, F.col("ref")).otherwise(F.lit(0))).alias("_ref_hit"),
         F.sum(chi_term).alias("_chi"),
         F.count_if(~hit).alias("_cur_only"),
         F.min("value").alias("cur_min"),
@@ -79,14 +79,15 @@ def matched_stats(cur: DataFrame, ref: DataFrame, keys: list[str],
     for k in ref_keys:
         cond = cond & F.col(f"a.{k}").eqNullSafe(F.col(f"s.{k}"))
     out = a.join(s, cond, "left").select(
-        *[F.col(f"a.{k}").alias(k) for k in keys], "a.n_cur", "a._js", "a._p_hit", "a._chi",
+        *[F.col(f"a.{k}").alias(k) for k in keys], "a.n_cur", "a._js", "a._ref_hit", "a._chi",
         "a._cur_only", "a.cur_min", "a.cur_at_min",
         F.coalesce(F.col("s.n_ref"), F.lit(0)).alias("n_ref"),
         F.coalesce(F.col("s.ref_distinct"), F.lit(0)).alias("ref_distinct"),
         F.col("s.ref_min").alias("ref_min"), F.col("s.ref_at_min").alias("ref_at_min"))
     nb, nc = F.col("n_ref").cast("double"), F.col("n_cur").cast("double")
     ok = (F.col("n_ref") > 0) & (F.col("n_cur") > 0)
-    unmatched = F.greatest(F.lit(1.0) - F.col("_p_hit"), _lit0())
+    # From whole numbers, so that it is exactly zero when every baseline value was met.
+    unmatched = (F.col("n_ref") - F.col("_ref_hit")) / nb
     js = F.sqrt(F.greatest(F.col("_js") + F.lit(_LN2) * unmatched, _lit0()) / 2.0)
     distinct = F.col("ref_distinct") + F.col("_cur_only")
     chi = F.when(F.col("_cur_only") > 0, F.lit(float("inf"))).otherwise(

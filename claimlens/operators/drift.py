@@ -89,10 +89,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 class DriftJob:
-    """Lazily built drift plans for one baseline and a table of scored batches.
+    """Drift plans for one baseline and a table of scored batches.
 
-    No method runs an action; each returns a DataFrame whose plan computes
-    only what its result needs.
+    The statistics per batch and column are computed when a method first needs
+    them and kept in a checkpoint, which all other results of the job read.
     """
 
     def __init__(self, scored: DataFrame, baseline: DataFrame, batch_col: str = BATCH_COL,

@@ -1,8 +1,8 @@
 """Reporting jobs over the tables in one folder.
 
 Each job takes a session and the folder holding the tables (and optional
-parameters) and returns a lazy DataFrame; nothing runs until the caller acts
-on it.  Jobs that need a baseline use the saved holdout of a run: by default
+parameters) and returns a DataFrame.  Most are lazy; those that write, and the
+drift jobs, whose statistics are kept in checkpoints, run at once.  Jobs that need a baseline use the saved holdout of a run: by default
 the production run of the main claim model, resolved from the run log.
 """
 
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
-from claimlens.operators import dashboard, evaluation, prepare, registry, sampling, sketches
+from claimlens.operators import dashboard, evaluation, outcomes, prepare, registry, sampling, sketches
 from claimlens.operators.drift import DriftJob, drift_by_group, missing_shares, retrain_gate
-from claimlens.session import scratch_path
+from claimlens.session import materialize, scratch_path
 from claimlens.sources import tables as T
 
 
@@ -73,8 +73,8 @@ def production_model(spark: SparkSession, folder: str) -> DataFrame:
 # ----- raw records and preparation ----------------------------------------
 
 def column_roles(spark: SparkSession, folder: str) -> DataFrame:
-    """Role and prepared position of every raw column (schema only)."""
-    return prepare.column_roles(spark, T.read_policy_records(spark, folder).schema)
+    """Role and prepared position of every column that the stored records have."""
+    return prepare.column_roles(spark, T.read_table(spark, folder, "policy_records").schema)
 
 
 def flag_validation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,11 +169,14 @@ def binned_roc_auc(spark: SparkSession, folder: str, bins: int = 1000) -> DataFr
 
 # ----- drift -------------------------------------------------------------------
 
+def production_run(spark: SparkSession, folder: str, model_name: str = C.CLASSIFIER_MODEL) -> str:
+    return registry.production_run_id(T.read_model_runs(spark, folder), model_name)
+
+
 def baseline_of(spark: SparkSession, folder: str, run_id: str | None = None,
                 model_name: str = C.CLASSIFIER_MODEL) -> DataFrame:
     """Baseline rows of ``run_id``, or of the production run of ``model_name``."""
-    if run_id is None:
-        run_id = registry.production_run_id(T.read_model_runs(spark, folder), model_name)
+    run_id = run_id or production_run(spark, folder, model_name)
     return T.read_baseline_rows(spark, folder).where(F.col("run_id") == F.lit(run_id))
 
 
@@ -244,16 +247,24 @@ def retrain_gate_report(spark: SparkSession, folder: str, run_id: str | None = N
     path = os.path.join(out_root, "gate")
     rows.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
-    request_retraining(spark, rows, out_root, run_id)
+    request_retraining(spark, rows, out_root, run_id or production_run(spark, folder))
     return rows
 
 
 def request_retraining(spark: SparkSession, gated: DataFrame, out_root: str,
-                       baseline_run_id: str | None, model_name: str = C.CLASSIFIER_MODEL) -> bool:
-    """Append a retraining request when a gated batch is flagged; True if one was made."""
+                       baseline_run_id: str, model_name: str = C.CLASSIFIER_MODEL) -> bool:
+    """Append a retraining request when a gated batch is flagged; True if one was made.
+
+    A request for the same day and baseline run is made once.
+    """
     flagged = gated.where(F.col("retrain")).select("timestamp").limit(1).collect()
     if not flagged:
         return False
+    made = T.read_stored(spark, os.path.join(out_root, "retrain_requests"))
+    if made is not None and not made.where(
+            (F.col("batch_timestamp") == F.lit(flagged[0]["timestamp"]))
+            & (F.col("baseline_run_id") == baseline_run_id)).isEmpty():
+        return False
     request = spark.createDataFrame(
         [(flagged[0]["timestamp"], baseline_run_id, model_name, dt.datetime.now(dt.timezone.utc))],
         "batch_timestamp timestamp_ntz, baseline_run_id string, model_name string, "
@@ -271,6 +282,33 @@ def unseen_categories(spark: SparkSession, folder: str, run_id: str | None = Non
     return drift_job(spark, folder, run_id).unseen_categories()
 
 
+# ----- outcomes of served predictions ---------------------------------------------
+
+def served_claim_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.served_claim_outcomes(T.read_scored_policies(spark, folder),
+                                          T.read_policy_records(spark, folder))
+
+
+def flagged_policies(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.flagged_policies(T.read_scored_policies(spark, folder))
+
+
+def claim_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.claim_calibration(T.read_baseline_rows(spark, folder))
+
+
+def drift_history_compaction(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Compact the drift history, store it at ``out`` and return what is stored.
+
+    ``out`` defaults to a fresh folder under the shared checkpoint root; it may
+    be the history itself, as that is read to the end before it is replaced.
+    """
+    out = scratch_path(spark, "drift-history") if out is None else out
+    compact = outcomes.compact_drift_history(T.read_table(spark, folder, "drift_history"))
+    materialize(compact).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # ----- scored batch summaries ----------------------------------------------------
 
 def daily_prediction_summary(spark: SparkSession, folder: str) -> DataFrame:

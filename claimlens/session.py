@@ -62,6 +62,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make the shared folder known to checkpoints, those of model fits included."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
@@ -69,7 +75,5 @@ def materialize(df):
     (each bucketed running sum reads its input three times).  The checkpoint
     lives in shared storage, so a lost executor does not lose it.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    enable_checkpoints(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,24 @@ def read_drift_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "drift_metrics")
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """What a job has written to ``path``, or None if nothing is there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_saved_baselines(spark: SparkSession, path: str) -> DataFrame:
+    """Baseline rows that training runs saved, one folder per run.
+
+    The declared schema keeps run ids text, also those that look like numbers.
+    """
+    return spark.read.schema(C.baseline_rows_schema()).parquet(path)
+
+
 def nan_to_null(col: str):
     """A double column with NaN turned into NULL (missing either way)."""
     c = F.col(col)

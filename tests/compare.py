@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["policy_records", "scored_policies", "baseline_rows", "model_runs", "drift_metrics"]
+TABLES = ["policy_records", "scored_policies", "baseline_rows", "model_runs", "drift_metrics", "drift_history"]
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
