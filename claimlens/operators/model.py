@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
+from claimlens.session import enable_checkpoints
 
 LABEL = "_label"
 FEATURES = "_features"
@@ -107,13 +108,14 @@ def build_pipeline(params: GbtParams, quick: bool = False, max_bins: int = MIN_B
     assembled = ([f"{c}__imp" for c in numeric] + [f"{c}__missing" for c in numeric]
                  + [f"{c}__num" for c in flags] + [f"{c}__idx" for c in categorical])
     assembler = VectorAssembler(inputCols=assembled, outputCol=FEATURES, handleInvalid="keep")
+    # Without checkpoints the lineage of hundreds of rounds overflows the stack.
     gbt = GBTClassifier(
         featuresCol=FEATURES, labelCol=LABEL, lossType="logistic",
         maxIter=int(params.n_estimators), stepSize=float(params.learning_rate),
         subsamplingRate=float(params.subsample), maxDepth=int(params.max_depth),
         featureSubsetStrategy=str(float(params.colsample_bytree)),
         minInstancesPerNode=int(params.min_child_weight), maxBins=int(max_bins),
-        seed=seed, cacheNodeIds=True, checkpointInterval=-1)
+        seed=seed, cacheNodeIds=True, checkpointInterval=10)
     if validation_col is not None:
         gbt = gbt.setValidationIndicatorCol(validation_col)
         gbt.set(gbt.validationTol, float(validation_tol))
@@ -127,6 +129,7 @@ def with_label(df: DataFrame, label: str = C.LABEL_COL) -> DataFrame:
 def fit(train: DataFrame, params: GbtParams, quick: bool = False, seed: int = 42,
         validation_col: str | None = None) -> PipelineModel:
     """Fit the claim model on labelled prepared rows."""
+    enable_checkpoints(train.sparkSession)
     featurizer, bins = fit_featurizer(train, quick)
     gbt = build_pipeline(params, quick, bins, seed, validation_col).getStages()[-1]
     trees = gbt.fit(featurizer.transform(with_label(train)))

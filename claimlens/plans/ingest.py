@@ -20,6 +20,7 @@ from claimlens import columns as C
 from claimlens.operators import prepare
 from claimlens.session import scratch_path
 from claimlens.sources import tables as T
+from claimlens.sources.csv import read_policy_csv
 
 
 def _write_by_date(df: DataFrame, path: str, dates: list[dt.date] | None) -> None:
@@ -63,3 +64,16 @@ def ingest_policy_records(spark: SparkSession, folder: str, out_root: str | None
     _write_by_date(quarantined, os.path.join(out_root, "quarantine"), dates)
 
     return prepare.ingest_counts(records)
+
+
+def prepare_csv_export(spark: SparkSession, export: str, quarantine: str | None = None) -> DataFrame:
+    """Prepare the policies of a folder of CSV files for training and scoring.
+
+    Records whose number or date fields hold other text are written to
+    ``quarantine`` (default: a fresh folder under the shared checkpoint root)
+    and left out, as are those with invalid flags.
+    """
+    quarantine = scratch_path(spark, "quarantine") if quarantine is None else quarantine
+    records = read_policy_csv(spark, export)
+    records.where(F.size("unreadable") > 0).write.mode("overwrite").parquet(quarantine)
+    return prepare.prepare_features(records.where(F.size("unreadable") == 0).drop("unreadable"))

@@ -36,7 +36,12 @@ QUICK_SAMPLE = 10000
 
 @dataclass(frozen=True)
 class TrainingOutputs:
-    """Where a training run writes: run log, baselines, models, quarantine."""
+    """Where training runs write: run log, baselines, models, quarantine.
+
+    Scoring and monitoring take the same folders, so a run that training has
+    promoted serves from then on.  Several runs share one root: the run log and
+    the baselines are appended to, and each model has a folder of its own.
+    """
 
     root: str
 
@@ -95,24 +100,37 @@ def split_metrics(model, split: DataFrame) -> dict[str, float]:
     return metrics
 
 
+def append_runs(runs: DataFrame, outputs: TrainingOutputs) -> None:
+    """Add runs to the run log; what is there stays as it is."""
+    runs.select(*runs_schema().names).write.mode("append").parquet(outputs.model_runs)
+
+
 def train_claim_model(spark: SparkSession, folder: str, out_root: str | None = None,
-                      quick: bool = False,
-                      seed: int = 42, candidates: int = 5, folds: int = 5,
-                      parallelism: int = 4, model_name: str | None = None,
-                      runs_in: str | None = None) -> DataFrame:
+                      quick: bool = False, **search) -> DataFrame:
     """Run the training job; returns one row describing the new run.
 
-    ``folder`` holds ``policy_records`` (and ``model_runs`` unless
-    ``runs_in`` names the run log).  Everything the job writes goes below
-    ``out_root`` (default: a fresh folder under the shared checkpoint root):
-    the run log with the new run appended, the run's baseline rows
-    (partitioned by run id), the saved model and the quarantined records.
+    ``folder`` holds ``policy_records`` and ``model_runs``.  Everything the job
+    writes goes below ``out_root`` (default: a fresh folder under the shared
+    checkpoint root).  A new run log there starts with the runs of
+    ``model_runs``; later runs are appended.  ``search`` goes to
+    :func:`train_on`.
+    """
+    outputs = TrainingOutputs(scratch_path(spark, "training") if out_root is None else out_root)
+    if TB.read_stored(spark, outputs.model_runs) is None:
+        append_runs(TB.read_model_runs(spark, folder), outputs)
+    return train_on(TB.read_policy_records(spark, folder), outputs, quick, **search)
+
+
+def train_on(records: DataFrame, outputs: TrainingOutputs, quick: bool = False, seed: int = 42,
+             candidates: int = 5, folds: int = 5, parallelism: int = 4,
+             model_name: str | None = None) -> DataFrame:
+    """Train on raw records and append the run to the log of ``outputs``.
+
+    Also written: the run's baseline rows (a folder per run), the saved model
+    and the quarantined records.
     """
-    out_root = scratch_path(spark, "training") if out_root is None else out_root
+    spark = records.sparkSession
     model_name = model_name or (C.QUICK_MODEL if quick else C.CLASSIFIER_MODEL)
-    outputs = TrainingOutputs(out_root)
-    records = TB.read_policy_records(spark, folder)
-    runs = (spark.read.parquet(runs_in) if runs_in else TB.read_model_runs(spark, folder))
 
     (prepare.quarantine_invalid_records(records)
      .write.mode("overwrite").parquet(outputs.quarantine))
@@ -149,8 +167,7 @@ def train_claim_model(spark: SparkSession, folder: str, out_root: str | None = N
         [(run_id, EXPERIMENT, model_name, dt.datetime.now(dt.timezone.utc), "FINISHED",
           model_path, tags, best.as_text(), metrics)],
         runs_schema())
-    log = runs.select(*[f.name for f in runs_schema().fields]).unionByName(new_run)
-    log.write.mode("overwrite").parquet(outputs.model_runs)
+    append_runs(new_run, outputs)
     log = spark.read.parquet(outputs.model_runs)
 
     stage = (registry.champion_challenger(log).where(F.col("run_id") == run_id)

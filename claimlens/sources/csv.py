@@ -1,8 +1,8 @@
 """Headered CSV exports of policy records and scored batches.
 
-Exports arrive as CSV with a header.  Reading with the declared schema (no
-inference pass over the data) keeps types stable between files; the usual
-missing-value tokens are read as null.
+Exports arrive as a folder of CSV files with a header.  Text may hold commas,
+quotes and line breaks, so a file is read by one task; a large export comes as
+many files.
 """
 
 from __future__ import annotations
@@ -12,29 +12,28 @@ from pyspark.sql import functions as F
 
 from claimlens import columns as C
 
-# Text read as a missing value in numeric columns of exported files.
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A"]
+# Fields that stand for a missing value, exactly as written here.
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
 def read_policy_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw policy records from CSV files with a header.
+    """Policy records from CSV files, with the declared types.
 
-    Numeric columns are read as text first so that any missing-value token
-    becomes null (Spark's CSV reader knows only one null token); flags and
-    categorical text are kept byte for byte, so invalid flags still reach
-    validation and quarantine.
+    Text comes back unchanged.  The extra column ``unreadable`` names the number
+    and date columns whose text is no value of their type; these are null.
     """
-    schema = C.policy_records_schema()
-    text = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    cols = []
-    for field in schema.fields:
-        col = F.col(field.name)
-        if field.name in C.NUMERIC_COLS or field.name == C.LABEL_COL:
-            cleaned = F.when(F.trim(col).isin(MISSING_TOKENS), F.lit(None)).otherwise(F.trim(col))
-            cols.append(cleaned.try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(col.cast(field.dataType).alias(field.name))
-    return text.select(*cols)
+    text = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("encoding", "UTF-8").csv(path))
+    values, unreadable = [], []
+    for field in C.policy_records_schema():
+        given = F.when(~F.col(field.name).isin(MISSING_TOKENS), F.col(field.name))
+        value = given.try_cast(field.dataType)
+        values.append(value.alias(field.name))
+        if field.dataType.typeName() != "string":
+            unreadable.append(F.when(given.isNotNull() & value.isNull(), F.lit(field.name)))
+    return text.select(*values, F.array_compact(F.array(*unreadable)).alias("unreadable"))
 
 
 def write_scored_csv(df: DataFrame, path: str) -> None:

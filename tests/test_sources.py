@@ -3,35 +3,44 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
 
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
 from claimlens.functions.dates import batch_timestamp, scoring_date_label
-from claimlens.sources.csv import read_policy_csv, write_scored_csv
-from claimlens.sources import tables as T
-
-
-def test_policy_csv_round_trip_with_missing_tokens(spark, odd_dir):
-    records = T.read_policy_records(spark, odd_dir).limit(200)
-    folder = tempfile.mkdtemp(prefix="csv-")
-    path = os.path.join(folder, "records")
-    write_scored_csv(records, path)
-    back = read_policy_csv(spark, path)
-    assert back.columns == records.columns
-    assert back.count() == 200
-    # Made-up export line with pandas-style missing tokens in number columns.
-    header = ",".join(C.policy_records_schema().fieldNames())
-    values = (["POLX", "2025-01-01", "2025-01-02 00:00:00"] + ["NA", "N/A"] + ["1.5"] * 10
-              + ["Yes"] * 17 + ["R01"] * 10 + ["1"])
-    odd = os.path.join(folder, "odd.csv")
-    with open(odd, "w") as fh:
-        fh.write(header + "\n" + ",".join(values) + "\n")
-    row = read_policy_csv(spark, odd).first()
-    assert row["subscription_length"] is None and row["vehicle_age"] is None
-    assert row["customer_age"] == 1.5 and row["claim_status"] == 1 and row["is_esc"] == "Yes"
+from claimlens.plans import ingest
+from claimlens.sources.csv import read_policy_csv
+
+
+# Made-up export lines: text that CSV has to quote, missing values, and fields of the wrong type.
+HEADER = ",".join(C.policy_records_schema().fieldNames())
+FLAGS = ",".join(["Yes"] * 17)
+
+
+def _line(policy, first_numbers, region, claim="1", date="2025-01-01"):
+    return (f"{policy},{date},2025-01-02 00:00:00,{first_numbers}," + ",".join(["1.5"] * 10)
+            + f",{FLAGS},{region}," + ",".join(["x"] * 9) + f",{claim}\n")
+
+
+def test_policy_csv(spark, tmp_path):
+    text = ' a "b", c\r\nd\u00e9 '
+    quoted = '"' + text.replace('"', '""') + '"'
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "one.csv").write_text(
+        HEADER + "\n" + _line("P1", "NA,n/a", quoted) + _line("P2", ",-1.#IND", '" NA"') + _line("P3", "1,2", "<NA>"),
+        encoding="utf-8", newline="")
+    (tmp_path / "in" / "two.csv").write_text(
+        HEADER + "\n" + _line("P4", "many,2", "R1") + _line("P5", "1,2", "R1", date="soon") + _line("P6", "1,2", "R1", claim=""))
+    rows = {r.policy_id: r for r in read_policy_csv(spark, str(tmp_path / "in")).collect()}
+    assert rows["P1"].region_code == text and rows["P2"].region_code == " NA" and rows["P3"].region_code is None
+    assert rows["P1"].subscription_length is rows["P1"].vehicle_age is rows["P2"].vehicle_age is None
+    assert [rows[f"P{i}"].unreadable for i in range(1, 7)] == [[], [], [], ["subscription_length"], ["record_date"], []]
+    assert rows["P6"].claim_status is None and rows["P3"].vehicle_age == 2.0
+
+    out = str(tmp_path / "bad")
+    prepared = ingest.prepare_csv_export(spark, str(tmp_path / "in"), out)
+    assert {r.policy_id for r in prepared.collect()} == {"P1", "P2", "P3", "P6"}
+    assert {r.policy_id for r in spark.read.parquet(out).collect()} == {"P4", "P5"}
 
 
 def test_scoring_date_label_and_batch_timestamp(spark):
