@@ -167,12 +167,16 @@ class DriftJob:
                .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("ref")))
         return cur.persist(), ref.persist()
 
-    def release(self) -> None:
-        """Drop the persisted count tables of this job."""
+    def _drop_counts(self) -> None:
+        """Free the count tables; a later reader would compute them again."""
         for name, value in self._plans.items():
             if name.startswith("counts_"):
                 for df in value:
                     df.unpersist()
+
+    def release(self) -> None:
+        """Forget all results of this job."""
+        self._drop_counts()
         self._plans.clear()
 
     # ----- statistics ---------------------------------------------------
@@ -228,7 +232,12 @@ class DriftJob:
 
     def column_scores(self) -> DataFrame:
         """Per batch and column: method, all statistics, score and drift flag."""
-        return self._memo("column_scores", lambda: materialize(self._column_scores()))
+        return self._memo("column_scores", self._kept_column_scores)
+
+    def _kept_column_scores(self) -> DataFrame:
+        scores = materialize(self._column_scores())
+        self._drop_counts()
+        return scores
 
     def _column_scores(self) -> DataFrame:
         b = self.batch_col
@@ -299,10 +308,17 @@ class DriftJob:
                       [b, "column_name"], "left"))
 
     # ----- batch summaries ----------------------------------------------
-    def prediction_drift(self, prediction_col: str = C.PREDICTION_COL) -> DataFrame:
-        """Per batch: the prediction column's test, score, flag and JS distance."""
+    def prediction_drift(self, prediction_col: str = C.PREDICTION_COL,
+                         shared: bool = False) -> DataFrame:
+        """Per batch: the prediction column's test, score, flag and JS distance.
+
+        With ``shared`` the scores of all columns are computed, for other results
+        of the job; otherwise only the prediction column is read.
+        """
         b = self.batch_col
-        scores = self.column_scores().where(F.col("column_name") == prediction_col)
+        job = self if shared else DriftJob(self.scored, self.baseline, b, [prediction_col], [],
+                                           self.num_buckets)
+        scores = job.column_scores().where(F.col("column_name") == prediction_col)
         return scores.select(b, "method", "score", "drifted", "js_distance")
 
     def prediction_js(self, prediction_col: str = C.PREDICTION_COL,
@@ -342,10 +358,10 @@ class DriftJob:
     def daily_report(self, prediction_col: str = C.PREDICTION_COL) -> DataFrame:
         """One monitoring row per batch, as stored in the drift history."""
         b = self.batch_col
-        pred = self.prediction_drift(prediction_col).select(b, F.col("score").alias("prediction_drift"))
+        pred = self.prediction_drift(prediction_col, shared=True).select(b, F.col("score").alias("prediction_drift"))
         drifted = self.drifted_columns().select(b, F.col("drifted_columns").alias("num_drifted_columns"))
-        missing = (self.missing_shares().where(F.col("column_name") == prediction_col)
-                   .select(b, F.col("share").alias("share_missing_values")))
+        missing = missing_shares(self.scored, b, [prediction_col], []).select(
+            b, F.col("share").alias("share_missing_values"))
         return (pred.join(drifted, b, "left").join(missing, b, "left")
                 .select(F.col(b).cast("timestamp_ntz").alias("timestamp"),
                         "prediction_drift", "num_drifted_columns", "share_missing_values"))
