@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,9 @@ def labelled_nodes(pages: int = TRAINING_PAGES) -> tuple[np.ndarray, np.ndarray]
 def learn_margins(spark: SparkSession, pages: int = TRAINING_PAGES) -> list[Leaf]:
     """Boosted trees as rules, each with what it adds to the margin."""
     features, labels = labelled_nodes(pages)
-    rows = spark.createDataFrame(pd.DataFrame({"label": labels, "row": list(features)}), "label double, row array<double>")
+    nodes, length = features.shape
+    rows = spark.createDataFrame(pa.table({"label": labels, "row": pa.ListArray.from_arrays(
+        np.arange(0, nodes * length + 1, length, dtype=np.int32), features.ravel())}))
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=5).fit(
         rows.select("label", array_to_vector("row").alias("features")).coalesce(4))
     return leaves(model.toDebugString)
