@@ -40,6 +40,8 @@ LABEL = "_label"
 FEATURES = "_features"
 THRESHOLD = 0.5
 MIN_BINS = 32
+# Rows that a task of a boosting round should have at least.
+ROWS_PER_PARTITION = 10_000
 
 
 @dataclass(frozen=True)
@@ -96,8 +98,7 @@ def fit_featurizer(train: DataFrame, quick: bool = False) -> tuple[PipelineModel
 
 
 def build_pipeline(params: GbtParams, quick: bool = False, max_bins: int = MIN_BINS,
-                   seed: int = 42, validation_col: str | None = None,
-                   validation_tol: float = 0.0) -> Pipeline:
+                   seed: int = 42) -> Pipeline:
     """The unfitted claim model for ``params``."""
     numeric, flags, categorical = feature_columns(quick)
     prep = SQLTransformer(statement=_prep_statement(numeric, flags))
@@ -116,9 +117,6 @@ def build_pipeline(params: GbtParams, quick: bool = False, max_bins: int = MIN_B
         featureSubsetStrategy=str(float(params.colsample_bytree)),
         minInstancesPerNode=int(params.min_child_weight), maxBins=int(max_bins),
         seed=seed, cacheNodeIds=True, checkpointInterval=10)
-    if validation_col is not None:
-        gbt = gbt.setValidationIndicatorCol(validation_col)
-        gbt.set(gbt.validationTol, float(validation_tol))
     return Pipeline(stages=[prep, imputer, indexer, assembler, gbt])
 
 
@@ -126,13 +124,18 @@ def with_label(df: DataFrame, label: str = C.LABEL_COL) -> DataFrame:
     return df.withColumn(LABEL, F.col(label).cast("double"))
 
 
-def fit(train: DataFrame, params: GbtParams, quick: bool = False, seed: int = 42,
-        validation_col: str | None = None) -> PipelineModel:
+def in_few_partitions(vectors: DataFrame) -> DataFrame:
+    """No more partitions than the rows need, as boosting makes thousands of short passes."""
+    return vectors.coalesce(max(1, -(-vectors.count() // ROWS_PER_PARTITION)))
+
+
+def fit(train: DataFrame, params: GbtParams, quick: bool = False,
+        seed: int = 42) -> PipelineModel:
     """Fit the claim model on labelled prepared rows."""
     enable_checkpoints(train.sparkSession)
     featurizer, bins = fit_featurizer(train, quick)
-    gbt = build_pipeline(params, quick, bins, seed, validation_col).getStages()[-1]
-    trees = gbt.fit(featurizer.transform(with_label(train)))
+    gbt = build_pipeline(params, quick, bins, seed).getStages()[-1]
+    trees = gbt.fit(in_few_partitions(featurizer.transform(with_label(train)).select(FEATURES, LABEL)))
     return PipelineModel(stages=list(featurizer.stages) + [trees])
 
 
