@@ -7,8 +7,8 @@ served: with unigram scores the best sum wins; with merge ranks a step is open
 only between pieces that the merges would leave apart, which holds for exactly
 one path, and the ids are those of the sentencepiece library.
 
-No piece holds a space behind another character, so words are independent: each
-distinct word is searched once and remembered for the rest of the task.
+No piece goes beyond a word, so words are independent: each
+distinct word is searched once and remembered by the Python worker for later tasks.
 The vocabulary is read by Spark's driver and travels with the function; its size
 does not depend on the data.
 
@@ -24,7 +24,6 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -41,9 +40,12 @@ SPACE = "\u2581"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters of text that are held as separate words at once.
 CHUNK = 4_000_000
-#: Words, and pairs of pieces, whose results are remembered within a task.
-REMEMBERED = 400_000
+#: Words, and pairs of pieces, whose results a worker remembers.
+REMEMBERED = 300_000
+#: Texts are cut in front of spaces and, unless a piece goes across, where Latin letters meet other characters.
+_LETTERS = "A-Za-z\u00c0-\u024f"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_SHORT_WORDS = re.compile(f"{SPACE}*[{_LETTERS}]+|{SPACE}*[^{SPACE}{_LETTERS}]+|{SPACE}+")
 
 
 @dataclass
@@ -55,8 +57,8 @@ class Vocabulary:
     special: frozenset[int]  # ids that never match text: control pieces, bytes and the unknown piece
     first_byte: int
     merges: bool
-    _apart: dict[tuple[int, int], bool] = field(default_factory=dict, repr=False)
-    _words: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
+    _apart: dict[tuple[int, int], bool] = field(default_factory=dict, repr=False, compare=False)
+    _words: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def load(cls, path: str, merges: bool = True) -> Vocabulary:
@@ -69,6 +71,14 @@ class Vocabulary:
             raise ValueError("a piece spans several words")
         return cls(pieces, [model.get_score(i) for i in ids], special, first_byte, merges)
 
+    def of_this_worker(self) -> Vocabulary:
+        """The same vocabulary with what earlier tasks of this process have found out."""
+        for known in _LOADED:
+            if known == self:
+                return known
+        _LOADED[:] = [self]
+        return self
+
     def __getstate__(self):
         return {"pieces": self.pieces, "scores": self.scores, "special": self.special,
                 "first_byte": self.first_byte, "merges": self.merges, "_apart": {}, "_words": {}}
@@ -82,6 +92,12 @@ class Vocabulary:
         found.make_automaton()
         return found
 
+    @cached_property
+    def words(self) -> re.Pattern:
+        """Matches the stretches of text that no piece goes beyond."""
+        whole = all(len(_SHORT_WORDS.findall(p)) == 1 for i, p in enumerate(self.pieces) if i not in self.special)
+        return _SHORT_WORDS if whole else _WORDS
+
     @cached_property
     def unknown(self) -> float:
         """Score of a character that is no piece."""
@@ -126,7 +142,8 @@ class Vocabulary:
         at, alone = 0, True  # the position being relaxed, and whether the character before it is a piece
         for end, (length, piece, score) in self.automaton.iter(word):
             if at <= end:
-                self._spell(best, at, end, alone)
+                if at < end or not alone:
+                    self._spell(best, at, end, alone)
                 at, alone = end + 1, False
             if length == 1:
                 alone = True
@@ -159,18 +176,18 @@ class Vocabulary:
                 best[i] = (score, -1, i - 1)
 
     def word_ids(self, word: str) -> tuple[int, ...]:
-        found = self._words.get(word)
-        if found is None:
-            if len(self._words) >= REMEMBERED:
-                self._words.clear()
-            found = self._words[word] = self.search(word)
+        if len(self._words) >= REMEMBERED:
+            self._words.clear()
+        found = self._words[word] = self.search(word)
         return found
 
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
-        return list(chain.from_iterable(map(self.word_ids, words)))
+        known, ids = self._words, []
+        for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
+            ids += known[word] if word in known else self.word_ids(word)
+        return ids
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """Texts of whole arrays of ids; special pieces but bytes read as nothing."""
@@ -183,6 +200,10 @@ class Vocabulary:
                 for a, b, known in zip(cuts, cuts[1:], ids.is_valid().to_pylist())]
 
 
+#: The vocabulary that this process used last.
+_LOADED: list[Vocabulary] = []
+
+
 def _parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``CHUNK`` characters, so that long texts don't meet in memory."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -201,13 +222,14 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> Da
     that holds the vocabulary's own mark for a space does not come back.
     """
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.of_this_worker()
         for batch in batches:
             texts = batch.column(len(keep))
             for start, end in _parts(texts):
                 own = texts.slice(start, end - start).to_pylist()
-                ids = pa.array([None if t is None else np.array(vocabulary.encode(t), np.int32) for t in own],
+                ids = pa.array([None if t is None else np.array(known.encode(t), np.int32) for t in own],
                                pa.list_(pa.int32()))
-                back = vocabulary.decode(ids)
+                back = known.decode(ids)
                 yield pa.record_batch(
                     [*(c.slice(start, end - start) for c in batch.columns[:len(keep)]), ids, pc.list_value_length(ids),
                      pa.array([None if t is None else t == b for t, b in zip(own, back)], pa.bool_())],
