@@ -43,8 +43,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+#: What may stand between the lines of a key, also in quoted or escaped text.
+_BREAK = r"(?:[\s\"'>,]|\\+[nrt])++"
+#: The rest of a key after its first line: all up to the END line or, where that is missing, the lines of
+#: base64.  The last of these is short.  Possessive repeats keep long keys from filling the stack.
+_KEY_BODY = (
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}-{0,5}"
+    rf"|(?:\s*+[A-Za-z-]++: [^\r\n]*+)*+(?:{_BREAK}[A-Za-z0-9+/]{{20,}}+={{0,2}})++"
+    rf"(?:{_BREAK}[A-Za-z0-9+/]++={{0,2}})?(?:{_BREAK}=[A-Za-z0-9+/]{{4}})?)?")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----" + _KEY_BODY),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("maps_key", r"AIza[A-Za-z0-9_-]{35}"),
