@@ -2,16 +2,21 @@
 
 Words such as "licensed" or "permission" mark the places to look at.  There, a
 block as long as each known notice is compressed by zstandard with that notice as
-a raw dictionary.  The notice that saves most against compression without a
-dictionary names the license, if comparing the wording confirms it: a short
-notice has to be there word for word, a long one may differ in one word of twenty,
-since names and line breaks vary.
+a raw dictionary.  Notices that save against compression without a dictionary are
+compared word by word: a short notice has to be there word for word, a long one may
+differ in one word of twenty, since names and line breaks vary, but not in its
+version or in words that tell related licenses apart.  Of the notices that this
+confirms, the one with most words in common names the license, so a text that
+continues another license's is not taken for that one.
+
+The full text of a long license is recognised by its title and date.
 
 Only texts with such a word leave the JVM.  Case, punctuation and line breaks
 don't count as wording, but numbers do.
 
 Defined cases: null and empty texts have no notices; each notice of a text gives
-a row; repeated documents give repeated rows; ties go to the notice listed first.
+a row; repeated documents give repeated rows; ties go to the notice that saves most,
+then to the one listed first.
 """
 
 from __future__ import annotations
@@ -29,8 +34,35 @@ from pyspark.sql import functions as F
 
 from claimlens.sources.tables import read_table
 
-#: Known wordings by license.
-NOTICES = (
+_GNU = (
+    ("GPL-3.0", "General Public License", "GPL", "3", "29 June 2007"),
+    ("GPL-2.0", "General Public License", "GPL", "2", "June 1991"),
+    ("LGPL-3.0", "Lesser General Public License", "LGPL", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General Public License", "LGPL", "2.1", "February 1999"),
+    ("LGPL-2.0", "Library General Public License", "LGPL", "2", "June 1991"),
+    ("AGPL-3.0", "Affero General Public License", "AGPL", "3", "19 November 2007"),
+)
+_GNU_NOTICES = tuple((license, wording) for license, name, short, version, date in _GNU for wording in (
+    f"""redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software
+        Foundation, either version {version} of the License""",
+    f"""redistribute it and/or modify it under the terms of the GNU {name} version {version} as published by the
+        Free Software Foundation""",
+    f"GNU {name} Version {version}, {date}",
+    *(f"{verb} under the {title}{number}" for verb in ("Licensed", "Released", "Distributed")
+      for title in (f"GNU {name}", f"GNU {short}", short) for number in (f", version {version}", f" v{version}")),
+    *(f"{verb} under the {short}v{version}" for verb in ("Licensed", "Released", "Distributed"))))
+_COMMONS_NOTICES = tuple(
+    (f"CC-{code}-{version}", f"licensed under a Creative Commons {name} {version} {scope} License")
+    for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                       ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+    for version, scope in (("4.0", "International"), ("3.0", "Unported")))
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are
+        permitted provided that the following conditions are met: 1. Redistributions of source code must retain
+        the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in
+        binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution."""
+_TEXTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
@@ -50,14 +82,35 @@ NOTICES = (
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
         fee is hereby granted, provided that the above copyright notice and this permission notice appear in
         all copies."""),
-    ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: 1. Redistributions of source code must retain
-        the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in
-        binary form must reproduce the above copyright notice, this list of conditions and the following
-        disclaimer in the documentation and/or other materials provided with the distribution."""),
+    ("BSD-4-Clause", f"""{_BSD} 3. All advertising materials mentioning features or use of this software must
+        display the following acknowledgement: This product includes software developed by"""),
+    ("BSD-3-Clause", f"""{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may be
+        used to endorse or promote products derived from this software without specific prior written permission."""),
+    # Names of holders may be long, so the start of the clause is enough.
+    ("BSD-3-Clause", f"{_BSD} 3. Neither the name of"),
+    ("BSD-3-Clause", f"{_BSD} 3. The name of the author may not be used to endorse or promote products"),
+    ("BSD-3-Clause", f"{_BSD} 3. The names of the contributors may not be used to endorse or promote products"),
+    ("BSD-2-Clause", _BSD),
+    ("Zlib", """Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely, subject to the following restrictions"""),
+    ("BSL-1.0", """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+        software and accompanying documentation covered by this license"""),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "Released under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Distributed under the Apache License, Version 2.0"),
+    ("MIT", "Distributed under the MIT License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 )
+#: Known wordings by license.
+NOTICES = _TEXTS + _GNU_NOTICES + _COMMONS_NOTICES
 #: Every notice has one of these words; a block is laid out from its first one.
-CUES = ("licensed", "released", "rights", "permission", "redistribution")
+CUES = ("licensed", "released", "distributed", "rights", "permission", "redistribution", "redistribute", "gnu", "apache",
+        "mozilla", "cc0")
+#: Words that tell related licenses apart, as numbers do in a notice with a version.
+TELLING = frozenset(("lesser", "library", "affero"))
 #: Words that may differ, as a share of the notice's words.
 DIFFERENT = 0.05
 LEVEL = 3
@@ -105,6 +158,10 @@ def _differences(notice: list[str], block: list[str]) -> tuple[int, int, int]:
     return max(len(notice), end - start) - kept, start, end
 
 
+def _telling(words: list[str], versioned: bool) -> list[str]:
+    return [w for w in words if w in TELLING or versioned and w.isdigit()]
+
+
 def find_notices(text: str) -> list[Found]:
     """All notices of a text in order; positions count code points."""
     words = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
@@ -122,14 +179,18 @@ def find_notices(text: str) -> list[Found]:
             block = [w for w, _, _ in words[start:at - notice.cue + len(notice.words) + int(len(notice.words) * DIFFERENT)]]
             octets = " ".join(block).encode()
             saved = len(plain.compress(octets)) - len(notice.compressor.compress(octets))
-            ranked.append((-saved / len(octets), order, start, block))
-        for saved, order, start, block in sorted(ranked, key=lambda r: r[:2]):
-            notice = known[order]
+            if saved <= 0:
+                continue
             different, first, last = _differences(notice.words, block)
-            if different <= DIFFERENT * len(notice.words):
-                free = start + last
-                found.append(Found(notice.license, words[start + first][1], words[free - 1][2], -saved, different))
-                break
+            versioned = "version" in notice.words
+            if different <= DIFFERENT * len(notice.words) and (
+                    _telling(notice.words, versioned) == _telling(block[first:last], versioned)):
+                common = max(len(notice.words), last - first) - 2 * different
+                ranked.append((-common, -saved, order, Found(
+                    notice.license, words[start + first][1], words[start + last - 1][2], saved / len(octets), different), start + last))
+        if ranked:
+            *_, notice_found, free = min(ranked, key=lambda r: r[:3])
+            found.append(notice_found)
     return found
 
 

@@ -29,6 +29,57 @@ def test_wording_decides():
     assert (found.license, found.different) == ("ISC", 1)
 
 
+GNU = """{} is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {} for more details."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+{} Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+{} Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR
+A PARTICULAR PURPOSE ARE DISCLAIMED."""
+NEITHER = """{} Neither the name of {} nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+
+
+@pytest.mark.parametrize("name,text", [
+    *((license, GNU.format(who, mark, title, version, title)) for license, title, version in [
+        ("GPL-3.0", "General Public License", "3"), ("GPL-2.0", "General Public License", "2"),
+        ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+        ("AGPL-3.0", "Affero General Public License", "3")] for who, mark in [("This program", ":"), ("Some Library", ";")]),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+        License, v. 2.0. If a copy of the MPL was not distributed with this
+        file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("GPL-3.0", "This program is licensed under the GNU General Public License, version 3"),
+    ("BSD-2-Clause", BSD.format("1.", "2.", "")), ("BSD-2-Clause", BSD.format("*", "*", "")),
+    ("BSD-3-Clause", BSD.format("1.", "2.", NEITHER.format("3.", "the University"))),
+    ("BSD-3-Clause", BSD.format("*", "*", NEITHER.format("*", "the Institute of Mills and Rivers of the Northern Towns"))),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\n Copyright (C) 1989, 1991 Free Software Foundation, Inc."),
+])
+def test_usual_headers_and_texts(name, text):
+    assert [f.license for f in licenses.find_notices(f"/* Some file.\n * {text}\n */ int main")] == [name]
+
+
+def test_unknown_version_is_no_notice():
+    assert licenses.find_notices(GNU.format("This program", ":", "General Public License", "4", "General Public License")) == []
+
+
 def test_documents(spark):
     rows = [(1, "All rights reserved.", "x"), (2, None, "x"), (3, "", "x"), (4, "x " * 50_000 + "Licensed under CC BY 4.0", "x"),
             (5, "unlicensed copyrights", "x"), (None, "All rights reserved.", "x"), (1, "All rights reserved.", "x")]
