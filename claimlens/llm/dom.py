@@ -11,6 +11,8 @@ import numpy as np
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 SILENT = frozenset("head title script style noscript template svg iframe object select textarea button".split())
+#: Elements that may stand in a head; anything else ends one that is still open.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that start and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary
@@ -54,6 +56,8 @@ class _Builder(HTMLParser):
         self.root = self.at = Node("html", None, frozenset())
 
     def handle_starttag(self, tag, attrs):
+        if self.at.tag == "head" and tag not in _IN_HEAD:
+            self.at = self.at.parent
         if tag in ("html", "body") and self.at.tag in ("html", "body"):
             if tag == self.at.tag:
                 return
@@ -81,6 +85,8 @@ class _Builder(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data):
+        if self.at.tag == "head" and data.strip():
+            self.at = self.at.parent
         self.at.children.append(data)
 
     def _close(self, tags, until):

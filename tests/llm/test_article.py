@@ -24,6 +24,18 @@ def test_blocks_and_references(rules):
     assert article.main_texts([page], rules) == [f"A & B\n{TEXT}\nOne two \u00e9nd"]
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>T</title><body>", "<html><head><title>T</title><meta charset=utf-8>", "<head><style>p{}</style>\n</head>",
+    "<title>T</title>", "<html><head><noscript><img src=x></noscript><link href=y><body class=page>"])
+def test_head_and_body_tags_may_be_left_out(rules, start):
+    assert article.main_texts([f"{start}<article><h1>Mill</h1><p>{TEXT}</article>"], rules) == [f"Mill\n{TEXT}"]
+
+
+def test_text_ends_an_open_head():
+    root = parse(f"<html><head><title>T</title>\n{TEXT}")
+    assert article.text_of(root, [True] * len(elements(root))) == TEXT
+
+
 @pytest.mark.parametrize("extra", [
     '<aside class="sidebar"><h3>More</h3><p>Read this other story.</p></aside>',
     '<div class="cookie-notice"><p>We use cookies, as all sites do.</p></div>',
