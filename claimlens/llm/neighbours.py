@@ -10,7 +10,7 @@ distances.  So a query in a dense spot visits one or two parts, and one without
 close neighbours many.
 
 Defined cases: see ``vectors.usable_vectors`` for rows that take no part, and
-zero vectors don't either; a query never finds itself; ties go to the smaller id;
+zero vectors don't either; a query finds vectors of its own length, and never itself; ties go to the smaller id;
 tables too small to cut have one part, and their results are exact.
 """
 
@@ -24,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, LongType
 
 from claimlens.llm import vectors
 from claimlens.sources.tables import read_table
@@ -116,28 +116,41 @@ class Router:
 
 def learn_router(rows: DataFrame, parts: int = PARTS) -> Router:
     """Fit on ``SAMPLE`` vectors at most, the first by a hash of their id."""
-    sample = rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toArrow()
-    if sample.num_rows < 4 * parts * NEIGHBOURS:
-        length = len(sample.column("v")[0]) if sample.num_rows else 0
-        return Router(np.zeros((length + 1, 1)))
-    values = vectors.matrix(sample)
+    values = vectors.matrix(rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toArrow())
     near = neighbour_graph(values, NEIGHBOURS)
     return Router.learn(values, spread(balanced_parts(values, near, parts), near, parts) / NEIGHBOURS)
 
 
-def _routed(rows: DataFrame, router: Router, reach: float) -> DataFrame:
-    """A row for each part that a vector belongs to; ``reach`` 0 gives the most probable one."""
-    @F.pandas_udf(ArrayType(IntegerType()))
+def learn_routers(rows: DataFrame, parts: int = PARTS) -> dict[int, Router]:
+    """A router for each length that has enough vectors to be cut into parts."""
+    lengths = rows.groupBy(F.size("v").alias("length")).agg(F.count("*").alias("held"))
+    return {r["length"]: learn_router(rows.where(F.size("v") == r["length"]), parts)
+            for r in lengths.where(F.col("held") >= 4 * parts * NEIGHBOURS).collect()}
+
+
+def _routed(rows: DataFrame, routers: dict[int, Router], reach: float) -> DataFrame:
+    """A row for each part that a vector belongs to; ``reach`` 0 gives the most probable one.
+
+    Each length has parts of its own, and a single one if it has no router.
+    """
+    @F.pandas_udf(ArrayType(LongType()))
     def parts_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            if not len(batch):
-                yield pd.Series([], dtype=object)
-                continue
-            chances = router.probabilities(np.stack(batch.to_list()))
-            order = np.argsort(-chances, axis=1, kind="stable")
-            before = np.cumsum(np.take_along_axis(chances, order, 1), axis=1) - np.take_along_axis(chances, order, 1)
-            visits = np.maximum(1, (before < reach).sum(1))
-            yield pd.Series([o[:n].astype(np.int32) for o, n in zip(order, visits)])
+            lengths = np.array([len(v) for v in batch], np.int64)
+            found = np.empty(len(batch), object)
+            for length in np.unique(lengths).tolist():
+                at, first = np.flatnonzero(lengths == length), length * PARTS
+                if length not in routers:
+                    for i in at:
+                        found[i] = [first]
+                    continue
+                chances = routers[length].probabilities(np.stack(batch.iloc[at].to_list()))
+                order = np.argsort(-chances, axis=1, kind="stable")
+                before = np.cumsum(np.take_along_axis(chances, order, 1), axis=1) - np.take_along_axis(chances, order, 1)
+                visits = np.maximum(1, (before < reach).sum(1))
+                for i, o, n in zip(at, order, visits):
+                    found[i] = first + o[:n]
+            yield pd.Series(found, dtype=object)
 
     return rows.select(F.explode(parts_of("v")).alias("part"), "id", "v")
 
@@ -145,7 +158,7 @@ def _routed(rows: DataFrame, router: Router, reach: float) -> DataFrame:
 def nearest(table: DataFrame, k: int = K, every: int = EVERY, reach: float = REACH) -> DataFrame:
     """The k nearest vectors found for each one whose id is divisible by ``every``."""
     rows = vectors.usable_vectors(table).where(F.exists("v", lambda x: x != 0))
-    router = learn_router(rows)
+    routers = learn_routers(rows)
 
     def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
         ids, query_ids = (t.column("id").to_numpy() for t in (candidates, asked))
@@ -160,7 +173,7 @@ def nearest(table: DataFrame, k: int = K, every: int = EVERY, reach: float = REA
         return vectors.found(query_ids[query[best]], ids[at[best]], apart[best])
 
     hits = vectors.search_in_blocks(
-        _routed(rows, router, 0.0), _routed(rows.where(F.col("id") % every == 0), router, reach), search)
+        _routed(rows, routers, 0.0), _routed(rows.where(F.col("id") % every == 0), routers, reach), search)
     return vectors.ranked(hits, k, F.col("score").asc())
 
 

@@ -11,7 +11,7 @@ Components are whole numbers (a scaled and floored vector), so scores are exact
 while they stay below 2**53.
 
 Defined cases: see ``vectors.usable_vectors`` for rows that take no part; a query
-never finds itself; with fewer than k other vectors all are returned; ties go to
+finds vectors of its own length, and never itself; with fewer than k other vectors all are returned; ties go to
 the smaller id.
 """
 
@@ -67,7 +67,7 @@ def threshold_search(values: np.ndarray, ids: np.ndarray, queries: np.ndarray, q
 def top_by_product(table: DataFrame, k: int = K, every: int = EVERY, scale: int = SCALE) -> DataFrame:
     """The k best of all other vectors for each one whose id is divisible by ``every``."""
     whole = vectors.usable_vectors(table).select(
-        F.lit(0).alias("part"), "id", F.transform("v", lambda x: F.floor(x * scale).cast("double")).alias("v"))
+        F.size("v").alias("part"), "id", F.transform("v", lambda x: F.floor(x * scale).cast("double")).alias("v"))
 
     def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
         ids, query_ids = (t.column("id").to_numpy() for t in (candidates, asked))

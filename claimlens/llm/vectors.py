@@ -18,14 +18,14 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     """(id, v) of the rows whose vector is neither null nor holds a null or non-finite number.
 
     Rows without an id can't be named in a result and are left out; of rows that
-    share an id one counts.  Vectors of another length than the longest ones
-    can't be compared with them and are left out as well.
+    share an id one counts.  Vectors without components are left out as well.
+    Lengths may differ; only vectors of the same length can be compared, so
+    callers keep each length in parts of its own.
     """
     v = F.col("embedding").cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = table.select(F.col("vec_id").cast("long").alias("id"), v.alias("v")).where("id is not null and v is not null").where(finite)
-    length = rows.agg(F.max(F.size("v"))).first()[0] or 0
-    return rows.where(F.size("v") == length).groupBy("id").agg(F.min("v").alias("v"))
+    return rows.where(F.size("v") > 0).groupBy("id").agg(F.min("v").alias("v"))
 
 
 def matrix(rows: pa.Table, column: str = "v") -> np.ndarray:

@@ -35,6 +35,16 @@ def test_products(spark, monkeypatch, block):
     assert sorted(tuple(r) for r in topk.top_by_product(frame).collect()) == sorted(want)
 
 
+def test_each_length_is_searched_on_its_own(spark):
+    frame, _ = table(spark)
+    # Made up for the test: one vector with a component too many, and a few short ones.
+    others = spark.createDataFrame([(5000, [0.5] * 9, 0), (6000, [1.0, 0.5], 0), (6001, [0.5, 0.5], 0), (7000, [], 0)], SCHEMA)
+    for search, score in ((topk.top_by_product, 64 * 32 + 32 * 32), (neighbours.nearest, 0.5)):
+        want = {tuple(r) for r in search(frame).collect()}
+        got = {tuple(r) for r in search(frame.union(others)).collect()}
+        assert want and got - want == {(6000, 1, 6001, score)} and want <= got
+
+
 def test_threshold_stops_early():
     values = np.outer(np.arange(5000.0), np.ones(3))
     reads = []
