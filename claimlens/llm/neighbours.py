@@ -5,8 +5,8 @@ neighbours.  The graph is cut into parts of equal size that keep most neighbours
 together.  A small classifier then learns, from a vector alone, how its neighbours
 spread over the parts.  Every vector of the table is indexed under its most
 probable part.  A query goes to its most probable parts until these are expected
-to hold the share ``REACH`` of its neighbours, and meets all their vectors in exact
-distances.  So a query in a dense spot visits one or two parts, and one without
+to hold the share ``REACH`` of its neighbours and do hold as many vectors as are
+asked for, and meets all their vectors in exact distances.  So a query in a dense spot visits one or two parts, and one without
 close neighbours many.
 
 Defined cases: see ``vectors.usable_vectors`` for rows that take no part, and
@@ -128,10 +128,13 @@ def learn_routers(rows: DataFrame, parts: int = PARTS) -> dict[int, Router]:
             for r in lengths.where(F.col("held") >= 4 * parts * NEIGHBOURS).collect()}
 
 
-def _routed(rows: DataFrame, routers: dict[int, Router], reach: float) -> DataFrame:
+def _routed(rows: DataFrame, routers: dict[int, Router], reach: float,
+            held: dict[int, int] | None = None, least: int = 0) -> DataFrame:
     """A row for each part that a vector belongs to; ``reach`` 0 gives the most probable one.
 
-    Each length has parts of its own, and a single one if it has no router.
+    Each length has parts of its own, and a single one if it has no router.  With
+    the number of vectors ``held`` by each part, more parts follow until they
+    hold ``least`` vectors.
     """
     @F.pandas_udf(ArrayType(LongType()))
     def parts_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -147,7 +150,9 @@ def _routed(rows: DataFrame, routers: dict[int, Router], reach: float) -> DataFr
                 chances = routers[length].probabilities(np.stack(batch.iloc[at].to_list()))
                 order = np.argsort(-chances, axis=1, kind="stable")
                 before = np.cumsum(np.take_along_axis(chances, order, 1), axis=1) - np.take_along_axis(chances, order, 1)
-                visits = np.maximum(1, (before < reach).sum(1))
+                sizes = np.array([(held or {}).get(first + part, 0) for part in range(chances.shape[1])])
+                short = (np.cumsum(sizes[order], axis=1) < least).sum(1)
+                visits = np.maximum((before < reach).sum(1), np.minimum(short + 1, len(sizes)))
                 for i, o, n in zip(at, order, visits):
                     found[i] = first + o[:n]
             yield pd.Series(found, dtype=object)
@@ -172,8 +177,11 @@ def nearest(table: DataFrame, k: int = K, every: int = EVERY, reach: float = REA
         best = vectors.first_k(query, apart, ids[at], k)
         return vectors.found(query_ids[query[best]], ids[at[best]], apart[best])
 
-    hits = vectors.search_in_blocks(
-        _routed(rows, routers, 0.0), _routed(rows.where(F.col("id") % every == 0), routers, reach), search)
+    indexed = _routed(rows, routers, 0.0)
+    held = {r["part"]: r["held"] for r in indexed.groupBy("part").agg(F.count("*").alias("held")).collect()} if routers else {}
+    # A query is itself one of the vectors held.
+    asked = _routed(rows.where(F.col("id") % every == 0), routers, reach, held, k + 1)
+    hits = vectors.search_in_blocks(indexed, asked, search)
     return vectors.ranked(hits, k, F.col("score").asc())
 
 

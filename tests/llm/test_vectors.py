@@ -89,6 +89,16 @@ def test_recall_of_learned_partitions(spark):
     assert len(got & want) / len(want) >= 0.9
 
 
+def test_outlying_queries_find_enough(spark):
+    rng = np.random.default_rng(4)
+    values = rng.normal(size=(2000, 8))
+    values[::100] *= 10.0 ** np.arange(2, 22)[:, None] / 100  # made up for the test: norms that saturate the router
+    frame = spark.createDataFrame([(i, v, 0) for i, v in enumerate(values.tolist())], "vec_id long, embedding array<double>, label int")
+    for reach in (neighbours.REACH, 0.0):
+        counts = {r["query_id"]: r["count"] for r in neighbours.nearest(frame, k=150, reach=reach).groupBy("query_id").count().collect()}
+        assert counts == {i: 150 for i in range(0, 2000, 100)}
+
+
 def test_parts_are_balanced():
     values = np.random.default_rng(3).normal(size=(2000, 4))
     values[:900] = values[:900] * 0.01 + 3
