@@ -183,14 +183,24 @@ def fingerprint_groups(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
     return components(links)
 
 
-def group_documents(docs: DataFrame) -> DataFrame:
-    """doc_id, print (the fingerprint) and component_id (the least id in the group) of every document."""
-    printed = materialize(docs.select("doc_id", _fingerprints("text").alias("print")))
-    prints = materialize(printed.groupBy("print").agg(F.min("doc_id").alias("first")))
+def _groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents with their ``print``, the ``root`` of each print, and the ``first`` document of each root.
+
+    The first has the least id and, of several texts with that id, the least hash of its text.
+    """
+    printed = materialize(docs.select("doc_id", F.xxhash64("text").alias("content"), _fingerprints("text").alias("print")))
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "content")))
+    prints = materialize(printed.groupBy("print").agg(first.alias("first")))
     groups = fingerprint_groups(prints.select("print"))
     rooted = prints.join(groups.withColumnRenamed("high", "print"), "print", "left").withColumn(
         "root", F.coalesce("low", "print"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return printed, rooted, rooted.groupBy("root").agg(F.min("first").alias("first"))
+
+
+def group_documents(docs: DataFrame) -> DataFrame:
+    """doc_id, print (the fingerprint) and component_id (the least id in the group) of every document."""
+    printed, rooted, least = _groups(docs)
+    least = least.select("root", F.col("first.doc_id").alias("component_id"))
     named = materialize(rooted.join(least, "root").select("print", "component_id"))
     return printed.join(named, "print").select("doc_id", "print", "component_id")
 
@@ -204,12 +214,13 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each group, the one with the least id; columns as they are.
 
-    Documents without an id have no place in a group and all stay.
+    Documents that share an id are told apart by their texts.  Documents without
+    an id have no place in a group and all stay.
     """
     known = docs.where(F.col("doc_id").isNotNull())
-    stay = group_documents(known).where("doc_id = component_id").select(F.col("doc_id").alias("_stays")).distinct()
-    rows = known.select(F.col("doc_id").alias("_id"), F.struct("*").alias("row"))
-    first = Window.partitionBy("_id").orderBy(F.xxhash64("row.text"))
-    kept = (rows.join(stay, F.col("_id") == F.col("_stays"), "left_semi")
+    stay = materialize(_groups(known)[2].select(F.col("first.doc_id").alias("_id"), F.col("first.content").alias("_content")))
+    rows = known.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_content"), F.struct("*").alias("row"))
+    first = Window.partitionBy("_id", "_content").orderBy(F.xxhash64("row"))
+    kept = (rows.join(stay, ["_id", "_content"], "left_semi")
             .withColumn("_nth", F.row_number().over(first)).where("_nth = 1").select("row.*"))
     return kept.union(docs.where(F.col("doc_id").isNull()))

@@ -86,3 +86,10 @@ def test_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3, 9]
     assert simhash.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_kept_by_their_texts(spark):
+    text = " ".join(f"word{i}" for i in range(400))
+    rows = [(1, text), (2, text), (2, "something else entirely"), (2, "and a third text here"), (2, "and a third text here")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, text), (2, "and a third text here"), (2, "something else entirely")]
