@@ -108,7 +108,7 @@ class Vocabulary:
         """What each id stands for, in bytes."""
         spelled = [b"" if i in self.special else p.replace(SPACE, " ").encode() for i, p in enumerate(self.pieces)]
         spelled[self.first_byte:self.first_byte + 256] = [bytes([b]) for b in range(256)]
-        return pa.array(spelled, pa.binary())
+        return pa.array(spelled, pa.large_binary())
 
     @cached_property
     def ids(self) -> dict[str, int]:
@@ -192,11 +192,13 @@ class Vocabulary:
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """Texts of whole arrays of ids; special pieces but bytes read as nothing."""
         flat = self.spelled.take(pc.fill_null(ids.flatten(), 0))
-        ends = np.concatenate([[0], np.cumsum(pc.binary_length(flat).to_numpy(zero_copy_only=False), dtype=np.int64)])
-        octets = b"".join(flat.to_pylist())
+        # The bytes of all pieces already stand in a row in the array's own memory.
+        _, ends, octets = flat.buffers()
+        ends = np.frombuffer(ends, np.int64, len(flat) + 1, flat.offset * 8) if len(flat) else np.zeros(1, np.int64)
+        octets = memoryview(octets or b"")
         lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
         cuts = ends[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])]
-        return [octets[a:b].decode("utf-8", "replace")[1:] if known else None
+        return [str(octets[a:b], "utf-8", "replace")[1:] if known else None
                 for a, b, known in zip(cuts, cuts[1:], ids.is_valid().to_pylist())]
 
 
