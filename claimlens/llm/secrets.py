@@ -18,6 +18,7 @@ ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -45,14 +46,15 @@ BASE_RULES = (
 )
 #: What may stand between the lines of a key, also in quoted or escaped text.
 _BREAK = r"(?:[\s\"'>,]|\\+[nrt])++"
-#: The rest of a key after its first line: all up to the END line or, where that is missing, the lines of
-#: base64.  The last of these is short.  Possessive repeats keep long keys from filling the stack.
+#: The rest of a key after its first line: headers, lines of base64 of which the last may be short, a
+#: checksum, and the END line with the same label.  Only what looks like key lines belongs to it, so text that
+#: just mentions the first line stays.  Possessive repeats keep long keys from filling the stack.
 _KEY_BODY = (
-    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,40}-{0,5}"
-    rf"|(?:\s*+[A-Za-z-]++: [^\r\n]*+)*+(?:{_BREAK}[A-Za-z0-9+/]{{20,}}+={{0,2}})++"
-    rf"(?:{_BREAK}[A-Za-z0-9+/]++={{0,2}})?(?:{_BREAK}=[A-Za-z0-9+/]{{4}})?)?")
+    rf"(?:(?:{_BREAK}[A-Za-z-]++: (?:(?!\\+[nrt])[^\r\n])*+)*+(?:{_BREAK}[A-Za-z0-9+/]{{20,}}+={{0,2}})++"
+    rf"(?:{_BREAK}[A-Za-z0-9+/]++={{0,2}})?(?:{_BREAK}=[A-Za-z0-9+/]{{4}})?)?"
+    rf"(?:(?:{_BREAK})?-----END \1-{{0,5}})?")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----" + _KEY_BODY),
+    Rule("private_key", r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?)-----" + _KEY_BODY),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("maps_key", r"AIza[A-Za-z0-9_-]{35}"),
@@ -62,6 +64,9 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 MASK = "[SECRET]"
+_SPAN = "struct<start:int,number:int,end:int,kind:string>"
+#: Matches of a text that are placed together.
+BLOCK = 64
 #: Candidates (about 100 bytes each) that are sent to all executors at most.
 BROADCAST_ROWS = 200_000
 
@@ -96,26 +101,59 @@ def candidate_rules(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return held.select("_id", "_text", kinds.alias("_kinds")).where(F.size("_kinds") > 0)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for which ``value`` is computed a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK``."""
+    return _once(items, lambda all_: F.when(F.size(all_) > 0, F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / BLOCK).cast("int")),
+        lambda i: F.slice(all_, i * BLOCK + 1, F.lit(BLOCK)))).otherwise(F.filter(F.array(all_), lambda a: F.lit(False))))
+
+
+def _walk(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """What ``step(place, item)`` gives for each item next to the place, in the text, where the next one goes on.
+
+    Appending to an array copies all that it holds.  So a first pass over the blocks only notes where
+    each of them starts, and the results are then collected for each block on its own.
+    """
+    def note(done: Column, block: Column) -> Column:
+        return F.struct(F.reduce(block, done["place"], lambda place, item: step(place, item)[0]).alias("place"),
+                        F.array_append(done["starts"], done["place"]).alias("starts"))
+
+    def add(done: Column, item: Column) -> Column:
+        place, result = step(done["place"], item)
+        return F.struct(place.alias("place"), F.array_append(done["results"], result).alias("results"))
+
+    def collect(block: Column, start: Column) -> Column:
+        none = F.array().cast(f"array<{kind}>").alias("results")
+        return F.reduce(block, F.struct(start.alias("place"), none), add, lambda done: done["results"])
+
+    first = F.struct(F.lit(0).alias("place"), F.array().cast("array<int>").alias("starts"))
+    return _once(_blocks(items), lambda blocks: F.flatten(F.zip_with(
+        blocks, F.reduce(blocks, first, note, lambda done: done["starts"]), collect)))
+
+
 def _spans(text: Column, rule: Rule, number: int) -> Column:
     """Leftmost non-overlapping matches as structs of start, number, end and kind."""
     pattern = F.lit(rule.pattern)
-    hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    values = F.regexp_extract_all(text, pattern, F.lit(rule.group))
+    hits = F.zip_with(
+        F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(rule.group)),
+        lambda hit, value: F.struct(F.length(hit).alias("hit"), F.length(value).alias("value")))
     # Between the pieces that splitting leaves lie the matches, so their lengths give the positions.
-    parts = F.transform(F.split(text, rule.pattern, -1), lambda gap, i: F.struct(
-        F.length(gap).alias("gap"), F.length(F.get(hits, i)).alias("hit"), F.length(F.get(values, i)).alias("value")))
-    none = F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")
+    # The last piece has none.
+    parts = F.zip_with(F.split(text, rule.pattern, -1), hits, lambda gap, hit: F.struct(
+        F.length(gap).alias("gap"), hit["hit"].alias("hit"), hit["value"].alias("value")))
 
-    def add(found, part):
-        start = F.coalesce(F.get(found, F.size(found) - 1)["end"], F.lit(0)) + part["gap"]
-        return F.when(part["hit"].isNull(), found).otherwise(F.array_append(found, F.struct(
-            start.alias("start"),
-            # A dropped match keeps its place until the end, so that the next one is counted from it.
-            F.when(part["value"] >= rule.least, F.lit(number)).otherwise(F.lit(-1)).alias("number"),
-            (start + part["hit"]).alias("end"), F.lit(rule.kind).alias("kind"))))
+    def place(end: Column, part: Column) -> tuple[Column, Column]:
+        start = end + part["gap"]
+        return start + part["hit"], F.when(part["value"] >= rule.least, F.struct(
+            start.alias("start"), F.lit(number).alias("number"), (start + part["hit"]).alias("end"), F.lit(rule.kind).alias("kind")))
 
-    walked = F.reduce(parts, none, add)
-    return F.when(F.regexp_like(text, pattern), F.filter(walked, lambda s: s["number"] >= 0)).otherwise(none)
+    found = F.array_compact(_walk(parts, place, _SPAN))
+    return F.when(F.regexp_like(text, pattern), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -126,7 +164,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     # Few candidates go to where the texts are; many are hashed where both meet.
     way = "broadcast" if candidates.count() <= BROADCAST_ROWS else "shuffle_hash"
     joined = keyed.join(candidates.hint(way), ["_id", "_text"], "left")
-    empty = F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")
+    empty = F.array().cast(f"array<{_SPAN}>")
     spans = [
         _spans(F.col("_whole"), r, i) if r.kind in scanned
         else F.when(F.array_contains("_kinds", r.kind), _spans(F.col("_whole"), r, i)).otherwise(empty)
@@ -160,15 +198,22 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     found = find_secrets(docs)
     text = F.col("row.text")
 
-    def mask(done, span):
-        fresh = span["start"] >= done["at"]
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(
-            F.when(fresh, F.concat(done["out"], gap, F.lit(MASK))).otherwise(done["out"]).alias("out"),
-            F.greatest(span["end"], done["at"]).alias("at"))
+    def keep(at: Column, span: Column) -> tuple[Column, Column]:
+        gap = F.struct(at.alias("start"), span["start"].alias("end"))
+        return F.greatest(span["end"], at), F.when(span["start"] >= at, gap)
+
+    # What stays lies between the secrets; the last stretch ends with the text.
+    end = F.struct(F.length(text).alias("start"), F.lit(-1).alias("number"), F.length(text).alias("end"), F.lit("").alias("kind"))
+    stays = F.array_compact(_walk(F.array_append("spans", end), keep, "struct<start:int,end:int>"))
+
+    def joined(block: Column) -> Column:
+        # Positions are counted from the start of the block's own text, not of the whole.
+        first = block[0]["start"]
+        own = F.substring(text, first + 1, F.element_at(block, -1)["end"] - first)
+        return _once(own, lambda t: F.array_join(F.transform(
+            block, lambda gap: F.substring(t, gap["start"] - first + 1, gap["end"] - gap["start"])), MASK))
 
-    masked = F.reduce("spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), mask,
-                      lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    masked = F.array_join(F.transform(_blocks(stays), joined), MASK)
     hit = F.size("spans") > 0
     new = {"text": F.when(hit, masked).otherwise(text)}
     if "n_chars" in docs.columns:
