@@ -2,25 +2,24 @@
 
 A plain ``Window.partitionBy(group).orderBy(x)`` sends every row of a group
 to one task: with one hot group (a run, a label, a column of a batch) that
-task holds a third of the data.  Here each group is first cut into ordered
-buckets; running sums are computed inside (group, bucket) window partitions
-and shifted by the totals of the group's earlier buckets:
-
-1. bucket bounds per group from ``percentile_approx`` (a mergeable sketch, so
-   a partial aggregate), or a given bucket column when the order is a uniform
-   hash;
-2. per (group, bucket) totals, a table of groups x buckets rows;
-3. exclusive prefix sums of those totals over the buckets of a group (tiny
-   windows);
+task holds a third of the data.  Here the rows are cut into ordered ranges
+first; running sums are computed inside (group, range) window partitions and
+shifted by the totals of the group's earlier ranges:
+
+1. all rows are range-partitioned by group and order, into as many ranges as
+   their number asks for, so a range holds about the same number of rows at
+   any data size (or a given bucket column is used, when the order is a
+   uniform hash);
+2. per (group, range) totals: a row for each range, and one more for each
+   border between groups;
+3. exclusive prefix sums of those totals over the ranges of a group;
 4. the offsets joined back (Spark's adaptive execution broadcasts them when
-   their measured size is under the broadcast threshold) and added to
-   in-bucket running sums.
+   their measured size is under the broadcast threshold) and added to the
+   running sums inside the ranges.
 
-The bounds are fixed once computed (checkpointed, or read as literals for a
-single group), so every stage that reads them agrees on the buckets even
-when a stage is recomputed.
-
-Equal order values always fall in the same bucket, so ties are never split.
+The ranges are checkpointed with their rows, so every stage that reads them
+agrees on the borders even when a stage is recomputed.  Rows are unique in
+group and order, so no tie is split.
 """
 
 from __future__ import annotations
@@ -32,10 +31,10 @@ from pyspark.sql import functions as F
 
 from claimlens.session import materialize
 
-DEFAULT_BUCKETS = 256
+# Rows per ordered range (a range is one window task).
+ROWS_PER_RANGE = 1_000_000
 # Rows per hash bucket that ranking aims for (a bucket is one window task).
 ROWS_PER_HASH_BUCKET = 500_000
-BOUND_ACCURACY = 10000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -49,41 +48,24 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def quantile_buckets(df: DataFrame, keys: list[str], order_col: str,
-                     num_buckets: int = DEFAULT_BUCKETS,
-                     bucket_col: str = "_bucket") -> DataFrame:
-    """Add an ordered bucket number (0..num_buckets-1) within each group.
+def ordered_ranges(df: DataFrame, order_cols: list[str], num_ranges: int | None = None,
+                   range_col: str = "_bucket") -> DataFrame:
+    """Add the number of the range in which each row lies in ascending ``order_cols``.
 
-    The bucket of ``v`` is the number of the group's bounds strictly below
-    ``v``, so it is monotone in ``v`` and equal values share a bucket.  The
-    bounds table has one row per group with ``num_buckets - 1`` doubles.
+    Ranges hold about ``ROWS_PER_RANGE`` rows each, unless ``num_ranges`` is given.
     """
-    if num_buckets <= 1:
-        return df.withColumn(bucket_col, F.lit(0))
-    probs = [i / num_buckets for i in range(1, num_buckets)]
-    sketch = F.percentile_approx(F.col(order_col).cast("double"), probs,
-                                 BOUND_ACCURACY).alias("__bounds")
-    if keys:
-        # Sketch merges depend on arrival order, so the bounds are computed once
-        # and checkpointed: a stage rerun after a lost executor then reuses the
-        # same bounds instead of drawing slightly different ones.
-        bounds = materialize(df.groupBy(*keys).agg(sketch))
-        joined = _null_safe_join(df, bounds, keys)
-    else:
-        # One group: the bounds are num_buckets - 1 numbers, read once.
-        row = df.agg(sketch).first()
-        values = [float(b) for b in (row["__bounds"] or [])]
-        joined = df.withColumn(
-            "__bounds", F.array(*[F.lit(b) for b in values]).cast("array<double>"))
-    v = F.col(order_col).cast("double")
-    return (joined
-            .withColumn(bucket_col, F.size(F.filter("__bounds", lambda b: b < v)))
-            .drop("__bounds"))
+    if num_ranges is None:
+        df = materialize(df)
+        num_ranges = -(-df.count() // ROWS_PER_RANGE)
+    if num_ranges <= 1:
+        return df.withColumn(range_col, F.lit(0))
+    return materialize(df.repartitionByRange(num_ranges, *order_cols)
+                       .withColumn(range_col, F.spark_partition_id()))
 
 
 def running_sums(df: DataFrame, keys: list[str], order_cols: list[str],
                  sum_cols: list[str], bucket_col: str | None = None,
-                 num_buckets: int = DEFAULT_BUCKETS, next_col: str | None = None,
+                 num_buckets: int | None = None, next_col: str | None = None,
                  prefix: str = "cum_") -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in ascending ``order_cols`` per group.
 
@@ -91,11 +73,11 @@ def running_sums(df: DataFrame, keys: list[str], order_cols: list[str],
     summed column and, with ``next_col``, the next larger value of the first
     order column within the group (null on the group's last row).
     ``bucket_col`` names an existing monotone bucket column; otherwise
-    buckets come from :func:`quantile_buckets` on the first order column.
+    :func:`ordered_ranges` cuts the rows, into ``num_buckets`` ranges if given.
     """
     order0 = order_cols[0]
     if bucket_col is None:
-        df = quantile_buckets(df, keys, order0, num_buckets, "_bucket")
+        df = ordered_ranges(df, keys + order_cols, num_buckets)
         bucket_col = "_bucket"
         drop_bucket = True
     else:

@@ -15,7 +15,7 @@ keyed by day and column name).  The baseline is never copied per batch:
   batch value, and the baseline quantile at each batch level.  Both are
   as-of lookups, done by merging baseline rows and batch points once per
   baseline key, counting baseline rows ahead of each point with the
-  bucketed running sums of :mod:`claimlens.operators.cumulative`, and
+  ranged running sums of :mod:`claimlens.operators.cumulative`, and
   joining the count (a rank) back to the ranked baseline.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.stats import chi_square_upper_p, kolmogorov_q, normal_two_sided_p
-from claimlens.operators.cumulative import DEFAULT_BUCKETS, _null_safe_join, running_sums
+from claimlens.operators.cumulative import _null_safe_join, running_sums
 from claimlens.session import materialize
 
 _LN2 = math.log(2.0)
@@ -110,7 +110,7 @@ def matched_stats(cur: DataFrame, ref: DataFrame, keys: list[str],
         .alias("z_p_value"))
 
 
-def _ranked_baseline(ref: DataFrame, ref_keys: list[str], num_buckets: int) -> DataFrame:
+def _ranked_baseline(ref: DataFrame, ref_keys: list[str], num_buckets: int | None) -> DataFrame:
     """Baseline values with rank, ``Fb`` and ``G`` (integral of ``Fb`` up to the value).
 
     ``G(v_j) = sum over l < j of r_l (v_j - v_l) / n`` (summation by parts of
@@ -130,7 +130,7 @@ def _ranked_baseline(ref: DataFrame, ref_keys: list[str], num_buckets: int) -> D
 
 
 def _rank_lookup(points: DataFrame, base: DataFrame, keys: list[str], ref_keys: list[str],
-                 order_col: str, point_first: bool, num_buckets: int,
+                 order_col: str, point_first: bool, num_buckets: int | None,
                  rank_col: str) -> DataFrame:
     """Number of baseline rows ordered before each point, per baseline key.
 
@@ -153,7 +153,7 @@ def _rank_lookup(points: DataFrame, base: DataFrame, keys: list[str], ref_keys:
 
 
 def distance_stats(cur: DataFrame, ref: DataFrame, keys: list[str], ref_keys: list[str],
-                   num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   num_buckets: int | None = None) -> DataFrame:
     """Kolmogorov-Smirnov statistic and p-value, and the Wasserstein distance.
 
     With batch points ``c_1 < ... < c_n`` (distribution function ``Fc``) and

@@ -19,14 +19,17 @@ Nulls and NaN are dropped on both sides before any statistic.
 
 Plan shape.  Each side is unpivoted into long ``(column_name, value)`` rows
 and collapsed to value counts with a partially aggregated shuffle (the
-counts are persisted for the job).  The statistics come from
-:mod:`claimlens.operators.distribution`, which never copies the baseline per
-batch: discrete tests left-join batch counts to baseline counts, and the
-Kolmogorov-Smirnov and Wasserstein distances use as-of lookups of the
+counts are persisted for the job).  The test of each column is chosen first,
+from numbers of values, and only its own statistic is then computed: no
+distance for flags, no chi-square for continuous columns.  The statistics
+come from :mod:`claimlens.operators.distribution`, which never copies the
+baseline per batch: discrete tests left-join batch counts to baseline counts,
+and the Kolmogorov-Smirnov and Wasserstein distances use as-of lookups of the
 baseline's distribution function over one merge of baseline rows and batch
-points per column, with bucketed running sums so that a hot (batch, column)
-never lands in one task.  The resulting per (batch, column) tables are small
-at any data size; they are checkpointed once and every report reads them.
+points per column, with running sums over ranges of equal size so that a hot
+(batch, column) never lands in one task.  The resulting per (batch, column)
+tables are small at any data size; they are checkpointed once and every
+report reads them.
 """
 
 from __future__ import annotations
@@ -35,7 +38,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
-from claimlens.operators.cumulative import DEFAULT_BUCKETS
 from claimlens.operators.distribution import distance_stats, matched_stats
 from claimlens.operators.registry import production_run_sql
 from claimlens.session import materialize
@@ -56,9 +58,6 @@ METHOD_CHI2 = "chisquare"
 METHOD_Z = "z"
 
 
-
-
-
 def _stack(cols: list[str], typ: str) -> F.Column:
     parts = ", ".join(f"'{c}', CAST(`{c}` AS {typ})" for c in cols)
     return F.expr(f"stack({len(cols)}, {parts}) AS (column_name, value)")
@@ -88,6 +87,17 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _method() -> F.Column:
+    """The test for a row with is_numeric, distinct_values and baseline_rows."""
+    numeric, distinct = F.col("is_numeric"), F.col("distinct_values")
+    return (F.when(F.col("baseline_rows") > LARGE_BASELINE_ROWS,
+                   F.when(numeric & (distinct > FEW_DISTINCT), F.lit(METHOD_WASSERSTEIN))
+                   .otherwise(F.lit(METHOD_JS)))
+            .when(numeric & (distinct > FEW_DISTINCT), F.lit(METHOD_KS))
+            .when(distinct <= BINARY_DISTINCT, F.lit(METHOD_Z))
+            .otherwise(F.lit(METHOD_CHI2)))
+
+
 class DriftJob:
     """Drift plans for one baseline and a table of scored batches.
 
@@ -97,7 +107,7 @@ class DriftJob:
 
     def __init__(self, scored: DataFrame, baseline: DataFrame, batch_col: str = BATCH_COL,
                  numeric_cols: list[str] | None = None,
-                 categorical_cols: list[str] | None = None, num_buckets: int = DEFAULT_BUCKETS):
+                 categorical_cols: list[str] | None = None, num_buckets: int | None = None):
         self.scored = scored
         self.baseline = baseline
         self.batch_col = batch_col
@@ -123,29 +133,34 @@ class DriftJob:
         return self._memo("batch_columns", self._batch_columns)
 
     def _batch_columns(self) -> DataFrame:
-        batches = self.scored.select(self.batch_col).distinct()
-        return (batches.select(self.batch_col, _monitored_list(self.numeric_cols,
+        return (self._batches().select(self.batch_col, _monitored_list(self.numeric_cols,
                                                                self.categorical_cols))
                 .select(self.batch_col, "_m.column_name", "_m.is_numeric"))
 
+    def _batches(self) -> DataFrame:
+        return self.scored.select(self.batch_col).distinct()
+
+    def _baseline_rows(self) -> int:
+        return self.baseline.count()
+
     def baseline_columns(self) -> DataFrame:
-        """Per monitored column: all baseline rows and the spread of its values."""
+        """Per monitored column with any baseline value: distinct values and their spread."""
         return self._memo("baseline_columns", self._baseline_columns)
 
     def _baseline_columns(self) -> DataFrame:
         parts = []
         if self.numeric_cols:
-            parts.append(_long(self.baseline, [], self.numeric_cols, True)
-                         .groupBy("column_name").agg(
-                             F.count(F.lit(1)).alias("baseline_rows"),
-                             F.count_distinct("value").alias("baseline_distinct"),
-                             F.stddev_pop("value").alias("baseline_std")))
+            ref = self.counts(True)[1]
+            means = ref.groupBy("column_name").agg(
+                F.sum("ref").alias("_n"), (F.sum(F.col("ref") * F.col("value")) / F.sum("ref")).alias("_mean"))
+            off = F.col("value") - F.col("_mean")
+            parts.append(ref.join(means, "column_name").groupBy("column_name").agg(
+                F.count(F.lit(1)).alias("baseline_distinct"),
+                F.sqrt(F.sum(F.col("ref") / F.col("_n") * off * off)).alias("baseline_std")))
         if self.categorical_cols:
-            parts.append(_long(self.baseline, [], self.categorical_cols, False)
-                         .groupBy("column_name").agg(
-                             F.count(F.lit(1)).alias("baseline_rows"),
-                             F.count_distinct("value").alias("baseline_distinct"),
-                             F.lit(None).cast("double").alias("baseline_std")))
+            parts.append(self.counts(False)[1].groupBy("column_name").agg(
+                F.count(F.lit(1)).alias("baseline_distinct"),
+                F.lit(None).cast("double").alias("baseline_std")))
         return _union(parts)
 
     def counts(self, numeric: bool) -> tuple[DataFrame, DataFrame]:
@@ -169,10 +184,9 @@ class DriftJob:
 
     def _drop_counts(self) -> None:
         """Free the count tables; a later reader would compute them again."""
-        for name, value in self._plans.items():
-            if name.startswith("counts_"):
-                for df in value:
-                    df.unpersist()
+        for name in [n for n in self._plans if n.startswith("counts_")]:
+            for df in self._plans[name]:
+                df.unpersist()
 
     def release(self) -> None:
         """Forget all results of this job."""
@@ -180,8 +194,28 @@ class DriftJob:
         self._plans.clear()
 
     # ----- statistics ---------------------------------------------------
+    def pairs(self) -> DataFrame:
+        """Every (batch, column) with what the choice of its test needs.
+
+        ``many`` tells that a numeric column has more than a few values on one side
+        alone, which decides for a distance before the sides are compared.
+        """
+        return self._memo("pairs", lambda: materialize(self._pairs()))
+
+    def _pairs(self) -> DataFrame:
+        keys = [self.batch_col, "column_name"]
+        served = _union([self.counts(kind)[0].groupBy(*keys).agg(F.count(F.lit(1)).alias("batch_distinct"))
+                         for kind, cols in self._kinds() if cols])
+        most = F.greatest("batch_distinct", "baseline_distinct")
+        return (self.batch_columns().join(served, keys, "left").join(self.baseline_columns(), "column_name", "left")
+                .withColumn("baseline_rows", F.lit(self._baseline_rows()).cast("long"))
+                .withColumn("many", F.coalesce(F.col("is_numeric") & (most > FEW_DISTINCT), F.lit(False))))
+
+    def _kinds(self) -> list[tuple[bool, list[str]]]:
+        return [(True, self.numeric_cols), (False, self.categorical_cols)]
+
     def discrete(self) -> DataFrame:
-        """Discrete statistics per (batch, column), computed once per job.
+        """Discrete statistics of every (batch, column) that may have few values.
 
         One row per batch and column at any data size, so the table is
         checkpointed and every report of the job reads it instead of
@@ -191,47 +225,52 @@ class DriftJob:
 
     def _discrete(self) -> DataFrame:
         keys = [self.batch_col, "column_name"]
-        parts = [matched_stats(*self.counts(kind), keys, ["column_name"])
-                 for kind, cols in ((True, self.numeric_cols), (False, self.categorical_cols))
-                 if cols]
+        few = self.pairs().where(~F.col("many")).select(*keys)
+        parts = []
+        for kind, cols in self._kinds():
+            if cols:
+                cur, ref = self.counts(kind)
+                parts.append(matched_stats(
+                    cur.join(few, keys, "left_semi"),
+                    ref.join(few.select("column_name").distinct(), "column_name", "left_semi"), keys, ["column_name"]))
         return _union(parts)
 
-    def continuous(self) -> DataFrame:
+    def continuous(self, only: DataFrame | None = None) -> DataFrame:
+        """Distances of the numeric columns, or of the (batch, column) pairs in ``only``."""
+        keys = [self.batch_col, "column_name"]
         if not self.numeric_cols:
             schema = (f"`{self.batch_col}` date, column_name string, ks_statistic double, "
                       "ks_p_value double, wasserstein double")
             return self.scored.sparkSession.createDataFrame([], schema)
-        return self._memo("continuous", lambda: materialize(distance_stats(
-            *self.counts(True), [self.batch_col, "column_name"], ["column_name"],
-            self.num_buckets)))
+        cur, ref = self.counts(True)
+        if only is not None:
+            cur = cur.join(only, keys, "left_semi")
+            ref = ref.join(only.select("column_name").distinct(), "column_name", "left_semi")
+        return materialize(distance_stats(cur, ref, keys, ["column_name"], self.num_buckets))
 
     def methods(self) -> DataFrame:
-        """Per batch and column: baseline rows, distinct values and the test."""
-        return self._memo("methods", self._methods)
+        """Per batch and column: baseline rows, distinct values of both sides and the test."""
+        keys = [self.batch_col, "column_name"]
+        fresh = _union([self.counts(kind)[0].join(self.counts(kind)[1], ["column_name", "value"], "left_anti")
+                        .groupBy(*keys).agg(F.count(F.lit(1)).alias("_fresh"))
+                        for kind, cols in self._kinds() if cols])
+        distinct = (F.coalesce("baseline_distinct", F.lit(0)) + F.coalesce("_fresh", F.lit(0))).cast("long")
+        return self.pairs().join(fresh, keys, "left").withColumn("distinct_values", distinct).withColumn(
+            "method", _method())
 
-    def _methods(self) -> DataFrame:
-        b = self.batch_col
-        d = self.discrete().select(b, "column_name", "distinct_values")
-        base = self.baseline_columns().select("column_name", "baseline_rows",
-                                              "baseline_distinct", "baseline_std")
-        out = (self.batch_columns().join(d, [b, "column_name"], "left")
-               .join(base, "column_name", "left")
-               .withColumn("baseline_rows", F.coalesce("baseline_rows", F.lit(0)).cast("long"))
-               .withColumn("distinct_values",
-                           F.coalesce("distinct_values", "baseline_distinct", F.lit(0))
-                           .cast("long"))
-               .drop("baseline_distinct"))
-        numeric, distinct = F.col("is_numeric"), F.col("distinct_values")
-        method = (F.when(F.col("baseline_rows") > LARGE_BASELINE_ROWS,
-                         F.when(numeric & (distinct > FEW_DISTINCT), F.lit(METHOD_WASSERSTEIN))
-                         .otherwise(F.lit(METHOD_JS)))
-                  .when(numeric & (distinct > FEW_DISTINCT), F.lit(METHOD_KS))
-                  .when(distinct <= BINARY_DISTINCT, F.lit(METHOD_Z))
-                  .otherwise(F.lit(METHOD_CHI2)))
-        return out.withColumn("method", method)
+    def tests(self) -> DataFrame:
+        """Every (batch, column) with its test and discrete statistics.
+
+        ``distinct_values`` stops counting beyond the few that make a difference.
+        """
+        keys = [self.batch_col, "column_name"]
+        distinct = (F.when(F.col("many"), F.lit(FEW_DISTINCT + 1))
+                    .otherwise(F.coalesce("distinct_values", "baseline_distinct", F.lit(0))).cast("long"))
+        return self.pairs().join(self.discrete(), keys, "left").withColumn("distinct_values", distinct).withColumn(
+            "method", _method())
 
     def column_scores(self) -> DataFrame:
-        """Per batch and column: method, all statistics, score and drift flag."""
+        """Per batch and column: the test that applies, its score and the drift flag."""
         return self._memo("column_scores", self._kept_column_scores)
 
     def _kept_column_scores(self) -> DataFrame:
@@ -240,14 +279,12 @@ class DriftJob:
         return scores
 
     def _column_scores(self) -> DataFrame:
-        b = self.batch_col
-        out = (self.methods()
-               .join(self.discrete().drop("distinct_values"), [b, "column_name"], "left")
-               .join(self.continuous(), [b, "column_name"], "left"))
-        normalised = F.col("wasserstein") / F.greatest(F.col("baseline_std"), F.lit(MIN_SPREAD))
-        out = out.withColumn("wasserstein_normalised", normalised)
+        keys = [self.batch_col, "column_name"]
+        tests = self.tests()
+        distances = self.continuous(tests.where(F.col("method").isin(METHOD_WASSERSTEIN, METHOD_KS)).select(*keys))
         method = F.col("method")
-        score = (F.when(method == METHOD_WASSERSTEIN, F.col("wasserstein_normalised"))
+        score = (F.when(method == METHOD_WASSERSTEIN,
+                        F.col("wasserstein") / F.greatest(F.col("baseline_std"), F.lit(MIN_SPREAD)))
                  .when(method == METHOD_JS, F.col("js_distance"))
                  .when(method == METHOD_KS, F.col("ks_p_value"))
                  .when(method == METHOD_CHI2, F.col("chi2_p_value"))
@@ -256,33 +293,23 @@ class DriftJob:
                           F.col("score") >= DISTANCE_THRESHOLD)
                    .when(method == METHOD_KS, F.col("score") <= P_VALUE_THRESHOLD)
                    .otherwise(F.col("score") < P_VALUE_THRESHOLD))
-        return (out.withColumn("score", score)
-                .withColumn("drifted", F.coalesce(drifted, F.lit(False))))
+        return (tests.join(distances, keys, "left").withColumn("score", score)
+                .select(*keys, "is_numeric", "method", "score",
+                        F.coalesce(drifted, F.lit(False)).alias("drifted")))
 
     # ----- per-test results ---------------------------------------------
     def jensen_shannon(self) -> DataFrame:
-        b = self.batch_col
-        m = self.methods().where(~F.col("is_numeric") | (F.col("distinct_values") <= FEW_DISTINCT))
-        return (m.select(b, "column_name")
-                .join(self.discrete().select(b, "column_name", "js_distance"),
-                      [b, "column_name"], "left"))
+        few = ~F.col("is_numeric") | (F.col("distinct_values") <= FEW_DISTINCT)
+        return self.tests().where(few).select(self.batch_col, "column_name", "js_distance")
 
     def chi_square(self) -> DataFrame:
-        b = self.batch_col
-        m = self.methods().where(~F.col("is_numeric") | (F.col("distinct_values") <= FEW_DISTINCT))
-        return (m.select(b, "column_name")
-                .join(self.discrete().select(b, "column_name",
-                                             F.col("chi2_statistic").alias("statistic"),
-                                             F.col("chi2_p_value").alias("p_value")),
-                      [b, "column_name"], "left"))
+        few = ~F.col("is_numeric") | (F.col("distinct_values") <= FEW_DISTINCT)
+        return self.tests().where(few).select(
+            self.batch_col, "column_name", F.col("chi2_statistic").alias("statistic"), F.col("chi2_p_value").alias("p_value"))
 
     def z_test(self) -> DataFrame:
-        b = self.batch_col
-        m = self.methods().where(F.col("distinct_values") <= BINARY_DISTINCT)
-        return (m.select(b, "column_name")
-                .join(self.discrete().select(b, "column_name", "z",
-                                             F.col("z_p_value").alias("p_value")),
-                      [b, "column_name"], "left"))
+        return self.tests().where(F.col("distinct_values") <= BINARY_DISTINCT).select(
+            self.batch_col, "column_name", "z", F.col("z_p_value").alias("p_value"))
 
     def _numeric_pairs(self) -> DataFrame:
         return self.batch_columns().where(F.col("is_numeric")).select(self.batch_col, "column_name")
@@ -308,38 +335,23 @@ class DriftJob:
                       [b, "column_name"], "left"))
 
     # ----- batch summaries ----------------------------------------------
-    def prediction_drift(self, prediction_col: str = C.PREDICTION_COL,
-                         shared: bool = False) -> DataFrame:
-        """Per batch: the prediction column's test, score, flag and JS distance.
-
-        With ``shared`` the scores of all columns are computed, for other results
-        of the job; otherwise only the prediction column is read.
-        """
-        b = self.batch_col
-        job = self if shared else DriftJob(self.scored, self.baseline, b, [prediction_col], [],
-                                           self.num_buckets)
-        scores = job.column_scores().where(F.col("column_name") == prediction_col)
-        return scores.select(b, "method", "score", "drifted", "js_distance")
-
-    def prediction_js(self, prediction_col: str = C.PREDICTION_COL,
-                      shared: bool = False) -> DataFrame:
-        """Per batch: Jensen-Shannon distance of the prediction column only.
-
-        With ``shared`` the distance is read from the job's full discrete
-        statistics (when other results of the job are computed too, so the
-        plans are shared); otherwise only the prediction column is counted.
-        """
-        b = self.batch_col
-        if shared:
-            pairs = self.batch_columns().where(F.col("column_name") == prediction_col).select(b)
-            js = self.discrete().where(F.col("column_name") == prediction_col) \
-                     .select(b, "js_distance")
-            return pairs.join(js, b, "left")
-        pairs = self.scored.select(b).distinct()
-        job = DriftJob(self.scored, self.baseline, b, [prediction_col], [], self.num_buckets)
-        js = matched_stats(*job.counts(True), [b, "column_name"], ["column_name"]) \
-            .select(b, "js_distance")
-        return pairs.join(js, b, "left")
+    def _only(self, column: str) -> DriftJob:
+        """The job for one numeric column, which reads no other."""
+        return self._memo(f"only_{column}", lambda: DriftJob(
+            self.scored, self.baseline, self.batch_col, [column], [], self.num_buckets))
+
+    def prediction_drift(self, prediction_col: str = C.PREDICTION_COL) -> DataFrame:
+        """Per batch: the prediction column's test, score, flag and JS distance."""
+        job = self._only(prediction_col)
+        return job.column_scores().join(self.prediction_js(prediction_col), self.batch_col, "left").select(
+            self.batch_col, "method", "score", "drifted", "js_distance")
+
+    def prediction_js(self, prediction_col: str = C.PREDICTION_COL) -> DataFrame:
+        """Per batch: Jensen-Shannon distance of the prediction column, whatever its test is."""
+        job, b = self._only(prediction_col), self.batch_col
+        js = self._memo(f"js_{prediction_col}", lambda: materialize(matched_stats(
+            *job.counts(True), [b, "column_name"], ["column_name"]).select(b, "js_distance")))
+        return job.batch_columns().select(b).join(js, b, "left")
 
     def drifted_columns(self) -> DataFrame:
         """Per batch: monitored columns, drifted ones and their share."""
@@ -355,13 +367,16 @@ class DriftJob:
         return missing_shares(self.scored, self.batch_col, self.numeric_cols,
                               self.categorical_cols)
 
+    def _missing_share(self, column: str) -> DataFrame:
+        return missing_shares(self.scored, self.batch_col, [column], [])
+
     def daily_report(self, prediction_col: str = C.PREDICTION_COL) -> DataFrame:
         """One monitoring row per batch, as stored in the drift history."""
         b = self.batch_col
-        pred = self.prediction_drift(prediction_col, shared=True).select(b, F.col("score").alias("prediction_drift"))
+        pred = self.column_scores().where(F.col("column_name") == prediction_col).select(
+            b, F.col("score").alias("prediction_drift"))
         drifted = self.drifted_columns().select(b, F.col("drifted_columns").alias("num_drifted_columns"))
-        missing = missing_shares(self.scored, b, [prediction_col], []).select(
-            b, F.col("share").alias("share_missing_values"))
+        missing = self._missing_share(prediction_col).select(b, F.col("share").alias("share_missing_values"))
         return (pred.join(drifted, b, "left").join(missing, b, "left")
                 .select(F.col(b).cast("timestamp_ntz").alias("timestamp"),
                         "prediction_drift", "num_drifted_columns", "share_missing_values"))
@@ -381,6 +396,56 @@ class DriftJob:
             b, "column_name", "value", "rows")
 
 
+def value_counts(table: DataFrame, keys: list[str], numeric_cols: list[str] | None = None,
+                 categorical_cols: list[str] | None = None) -> DataFrame:
+    """How often each value of each monitored column occurs, per ``keys``.
+
+    Returns keys, column_name, ``number`` or ``text`` (both null for missing
+    values) and ``rows``.  Counts of parts of a table add up to those of the whole.
+    """
+    numeric = C.MONITORED_NUMERIC_COLS if numeric_cols is None else numeric_cols
+    categorical = C.MONITORED_CATEGORICAL_COLS if categorical_cols is None else categorical_cols
+    parts = []
+    if numeric:
+        parts.append(_long(table, keys, numeric, True).select(
+            *keys, "column_name", F.col("value").alias("number"), F.lit(None).cast("string").alias("text")))
+    if categorical:
+        parts.append(_long(table, keys, categorical, False).select(
+            *keys, "column_name", F.lit(None).cast("double").alias("number"), F.col("value").alias("text")))
+    return _union(parts).groupBy(*keys, "column_name", "number", "text").agg(F.count(F.lit(1)).alias("rows"))
+
+
+class CountedDriftJob(DriftJob):
+    """A drift job over :func:`value_counts` of the batches and of the baseline instead of their rows.
+
+    The counts of a batch may be spread over several rows, which are added up.
+    """
+
+    def __init__(self, scored: DataFrame, baseline: DataFrame, baseline_rows: int, batch_col: str = BATCH_COL,
+                 numeric_cols: list[str] | None = None, categorical_cols: list[str] | None = None):
+        super().__init__(scored, baseline, batch_col, numeric_cols, categorical_cols)
+        self.baseline_rows = baseline_rows
+
+    def _baseline_rows(self) -> int:
+        return self.baseline_rows
+
+    def _build_counts(self, numeric: bool) -> tuple[DataFrame, DataFrame]:
+        cols = self.numeric_cols if numeric else self.categorical_cols
+        value = F.col("number" if numeric else "text").alias("value")
+
+        def added(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+            own = counts.where(F.col("column_name").isin(cols)).select(*keys, "column_name", value, "rows")
+            return own.where(F.col("value").isNotNull()).groupBy(*keys, "column_name", "value").agg(
+                F.sum("rows").alias(name)).persist()
+
+        return added(self.scored, [self.batch_col], "cur"), added(self.baseline, [], "ref")
+
+    def _missing_share(self, column: str) -> DataFrame:
+        missing = F.col("number").isNull() & F.col("text").isNull()
+        return self.scored.where(F.col("column_name") == column).groupBy(self.batch_col).agg(
+            (F.sum(F.when(missing, F.col("rows")).otherwise(0)) / F.sum("rows")).alias("share"))
+
+
 def retrain_gate(js_per_batch: DataFrame, batch_col: str = BATCH_COL,
                  threshold: float = RETRAIN_THRESHOLD, score_col: str = "js_distance") -> DataFrame:
     """Batches in date order up to the first whose distance reaches ``threshold``.

@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 from claimlens import columns as C
 from claimlens.operators import prepare
-from claimlens.session import scratch_path
+from claimlens.session import materialize, scratch_path
 from claimlens.sources import tables as T
-from claimlens.sources.csv import read_policy_csv
+from claimlens.sources.csv import column_types, read_policy_csv, read_text_csv, with_types
+
+
+#: What Spark calls the folder of a null date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _write_by_date(df: DataFrame, path: str, dates: list[dt.date] | None) -> None:
@@ -37,9 +41,11 @@ def _write_by_date(df: DataFrame, path: str, dates: list[dt.date] | None) -> Non
     stored = spark.read.schema(df.schema).parquet(path).select("record_date").distinct()
     covered = stored.where(F.col("record_date").isin(dates)) if dates else stored
     # A date without new rows has no partition to overwrite, so its old rows are replaced here.
-    for row in covered.join(df.select("record_date").distinct(), "record_date", "left_anti").collect():
+    fresh = df.select(F.col("record_date").alias("_fresh")).distinct()
+    for row in covered.join(fresh, F.col("record_date").eqNullSafe(F.col("_fresh")), "left_anti").collect():
+        folder = NO_DATE if row.record_date is None else row.record_date
         (spark.createDataFrame([], df.drop("record_date").schema)
-         .write.mode("overwrite").parquet(os.path.join(path, f"record_date={row.record_date}")))
+         .write.mode("overwrite").parquet(os.path.join(path, f"record_date={folder}")))
 
 
 def ingest_policy_records(spark: SparkSession, folder: str, out_root: str | None = None,
@@ -77,3 +83,15 @@ def prepare_csv_export(spark: SparkSession, export: str, quarantine: str | None
     records = read_policy_csv(spark, export)
     records.where(F.size("unreadable") > 0).write.mode("overwrite").parquet(quarantine)
     return prepare.prepare_features(records.where(F.size("unreadable") == 0).drop("unreadable"))
+
+
+def load_untyped_export(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the CSV files in ``path`` as a typed table to ``out`` and return a row per column.
+
+    Types come from the values alone, so columns that nobody has declared are taken along.
+    ``out`` defaults to a fresh folder under the shared checkpoint root.
+    """
+    text = read_text_csv(spark, path)
+    types = materialize(column_types(text))
+    with_types(text, types).write.mode("overwrite").parquet(scratch_path(spark, "export-table") if out is None else out)
+    return types

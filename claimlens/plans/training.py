@@ -123,9 +123,11 @@ def train_claim_model(spark: SparkSession, folder: str, out_root: str | None = N
 
 def train_on(records: DataFrame, outputs: TrainingOutputs, quick: bool = False, seed: int = 42,
              candidates: int = 5, folds: int = 5, parallelism: int = 4,
-             model_name: str | None = None) -> DataFrame:
+             model_name: str | None = None, drawn: list[M.GbtParams] | None = None) -> DataFrame:
     """Train on raw records and append the run to the log of ``outputs``.
 
+    ``drawn`` gives the parameters to compare, instead of ``candidates`` random ones.
+
     Also written: the run's baseline rows (a folder per run), the saved model
     and the quarantined records.
     """
@@ -141,7 +143,7 @@ def train_on(records: DataFrame, outputs: TrainingOutputs, quick: bool = False,
     train_vectors = tuning.vectors(featurizer, train, [C.ID_COL]).persist()
 
     fold_table = sampling.stratified_kfold(train.select(C.ID_COL, C.LABEL_COL), folds, seed)
-    drawn = tuning.draw_candidates(candidates, seed)
+    drawn = tuning.draw_candidates(candidates, seed) if drawn is None else drawn
     fold_scores = tuning.cv_fold_scores(train_vectors, fold_table, drawn, bins, folds, seed,
                                         parallelism)
     ranked = tuning.rank_candidates(fold_scores, drawn)

@@ -1,15 +1,14 @@
 """Streaming drift monitoring: the daily drift report kept current as rows arrive.
 
-Each micro-batch of scored rows is landed under (day, epoch id) partitions
-(dynamic partition overwrite, so a replayed epoch replaces its own rows
-instead of adding them again).  The days (batch dates) the micro-batch
-touched, late days included, are then recomputed from the landed rows of
-those days only (partition pruning reads just their folders)
-against the baseline, and their report rows replace the old ones (again a
-dynamic partition overwrite, by day).  A day's report depends only on that
-day's rows and the baseline, so the final report equals the batch report
-over the whole table whatever the arrival order, micro-batch sizes or
-restarts.
+The state is a table of value counts by day and epoch.  Each micro-batch adds the
+counts of its own rows under its (day, epoch id) partitions (dynamic partition
+overwrite, so a replayed epoch replaces its counts instead of adding them again).
+For the days that it touched, late ones included, the counts of all epochs are
+added up and compared with those of the baseline, which are taken once when the
+monitor starts.  No row is read twice.  The report rows of these days replace the old
+ones (again a dynamic partition overwrite, by day).  Counts add up in any order, so the
+final report equals the batch report over the whole table whatever the arrival
+order, micro-batch sizes or restarts.
 """
 
 from __future__ import annotations
@@ -21,29 +20,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens import columns as C
-from claimlens.operators.drift import BATCH_COL, DriftJob
+from claimlens.operators.drift import BATCH_COL, CountedDriftJob, value_counts
+from claimlens.session import materialize
 
 
 class DriftReportUpdater:
-    """``foreachBatch`` handler that lands rows and recomputes touched days."""
+    """``foreachBatch`` handler that adds value counts and reports the touched days anew."""
 
     def __init__(self, baseline: DataFrame, state_root: str, batch_col: str = BATCH_COL):
-        self.baseline = baseline
+        self.baseline_rows = baseline.count()
+        self.baseline = materialize(value_counts(baseline, []))
         self.batch_col = batch_col
-        self.landed = os.path.join(state_root, "landed")
+        self.counts = os.path.join(state_root, "counts")
         self.report = os.path.join(state_root, "report")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("_epoch", F.lit(int(epoch_id)))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.batch_col, "_epoch").parquet(self.landed))
-        touched = [r[0] for r in batch.select(self.batch_col).distinct().collect()]
+        counts = value_counts(batch, [self.batch_col])
+        (counts.withColumn("_epoch", F.lit(int(epoch_id)).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.batch_col, "_epoch").parquet(self.counts))
+        every = batch.sparkSession.read.schema(counts.schema.add("_epoch", "long")).parquet(self.counts)
+        # The days of this epoch are folder names, so finding them reads no rows of the batch.
+        touched = [r[0] for r in every.where(F.col("_epoch") == int(epoch_id)).select(self.batch_col).distinct().collect()]
         if not touched:
             return
-        landed = (spark.read.schema(batch.schema.add("_epoch", "long"))
-                  .parquet(self.landed).where(F.col(self.batch_col).isin(touched)))
-        job = DriftJob(landed.drop("_epoch"), self.baseline, self.batch_col)
+        job = CountedDriftJob(every.where(F.col(self.batch_col).isin(touched)).drop("_epoch"),
+                              self.baseline, self.baseline_rows, self.batch_col)
         report = job.daily_report().withColumn(self.batch_col, F.col("timestamp").cast("date"))
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.batch_col).parquet(self.report))

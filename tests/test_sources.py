@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -43,6 +44,30 @@ def test_policy_csv(spark, tmp_path):
     assert {r.policy_id for r in spark.read.parquet(out).collect()} == {"P4", "P5"}
 
 
+def test_types_of_untyped_export(spark, tmp_path):
+    # Made-up columns: name, fields, the type that they must get.
+    columns = [
+        ("whole", ["1", " -7 ", "+9223372036854775807", "NA"], "bigint"), ("big", ["1", "9223372036854775808", "", "2"], "double"),
+        ("real", ["1e3", ".5", "-Infinity", "7."], "double"), ("suffix", ["1", "2.5d", "3", "4"], "string"),
+        ("text", ["1", "2", " NA", "4"], "string"), ("none", ["", "NA", "nan", "null"], "double"),
+        ("day", ["2025-01-01"] * 4, "string"), ("a.b `c`", ["x, \"y\"\nz", "", "\u00e9 ", "n/a"], "string"), ("whole", ["1"] * 4, "bigint")]
+    path = tmp_path / "in"
+    path.mkdir()
+    for name, rows in (("one", slice(0, 1)), ("two", slice(1, 4))):
+        with open(path / f"{name}.csv", "w", newline="", encoding="utf-8") as out:
+            writer = csv.writer(out)
+            writer.writerow([c[0] for c in columns])
+            writer.writerows(zip(*[c[1][rows] for c in columns]))
+    out = str(tmp_path / "table")
+    found = sorted(ingest.load_untyped_export(spark, str(path), out).collect(), key=lambda r: r.position)
+    assert [r.data_type for r in found] == [c[2] for c in columns]
+    assert [r.position for r in found] == list(range(1, 10)) and found[7].column_name == "a.b `c`"
+    assert [(r.filled, r.missing) for r in found[:6]] == [(3, 1), (3, 1), (4, 0), (4, 0), (4, 0), (0, 4)]
+    table = spark.read.parquet(out)
+    assert {r["big"] for r in table.collect()} == {1.0, 2.0**63, None, 2.0}
+    assert {r["a.b `c`"] for r in table.collect()} == {'x, "y"\nz', "\u00e9 ", None}
+
+
 def test_scoring_date_label_and_batch_timestamp(spark):
     row = spark.range(1).select(
         scoring_date_label(F.lit(dt.date(2025, 3, 1))).alias("label"),

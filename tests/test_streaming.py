@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimlens import columns as C
 from claimlens.operators import model as M
 from claimlens.operators import prepare
-from claimlens.operators.cumulative import quantile_buckets
+from claimlens.operators.cumulative import ordered_ranges
 from claimlens.operators.drift import DriftJob
 from claimlens.operators.sketches import prediction_summary
 from claimlens.sources import tables as T
@@ -18,8 +18,7 @@ from claimlens.streaming import counts, drift, scoring
 
 
 def _waves(df, order_col, landing, slices=6, waves=3, newest_first=False):
-    sliced = quantile_buckets(df.withColumn("_t", F.col(order_col).cast("double")), [], "_t",
-                              slices, "_s").drop("_t")
+    sliced = ordered_ranges(df, [order_col], slices, "_s")
     per = slices // waves
     for w in range(waves):
         wave = range(w * per, (w + 1) * per)
