@@ -8,6 +8,8 @@ monitoring agree on one layout.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 ID_COL = "policy_id"
@@ -79,11 +81,41 @@ MONITORED_NUMERIC_COLS = NUMERIC_COLS + FLAG_COLS + [PREDICTION_COL]
 MONITORED_CATEGORICAL_COLS = list(CATEGORICAL_COLS)
 MONITORED_COLS = FEATURE_COLS + [PREDICTION_COL]
 
+# Columns of scored batches and baselines that identify or judge rows and are no input of the model.
+UNMONITORED_COLS = [ID_COL, LABEL_COL, PROBABILITY_COL, RUN_ID_COL, "run_id"]
+
 # Names of the model registry.
 CLASSIFIER_MODEL = "claim_risk_classifier"
 QUICK_MODEL = "claim_risk_quick"
 
 
+@dataclass(frozen=True)
+class Monitored:
+    """Columns to compare between a batch and its baseline, and those that only one side has."""
+
+    numeric: list[str]
+    categorical: list[str]
+    absent: dict[str, str]  # column name: the side that lacks it
+
+
+def monitored_columns(batch: T.StructType, baseline: T.StructType) -> Monitored:
+    """Roles of the columns by their types: numbers and booleans are numeric, text is categorical.
+
+    A column that is text on one side only is compared as text.  Dates, times and
+    nested columns are not monitored.
+    """
+    def sides(schema: T.StructType) -> dict[str, bool]:
+        plain = (T.NumericType, T.BooleanType, T.StringType)
+        return {f.name: isinstance(f.dataType, T.StringType) for f in schema
+                if isinstance(f.dataType, plain) and f.name not in UNMONITORED_COLS}
+
+    served, known = sides(batch), sides(baseline)
+    both = [c for c in served if c in known]
+    text = [c for c in both if served[c] or known[c]]
+    absent = {c: "baseline" for c in served if c not in known} | {c: "batch" for c in known if c not in served}
+    return Monitored([c for c in both if c not in text], text, absent)
+
+
 def policy_records_schema() -> T.StructType:
     """Declared schema of raw policy records, as exported (flags as text)."""
     fields = [

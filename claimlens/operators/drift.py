@@ -103,6 +103,8 @@ class DriftJob:
 
     The statistics per batch and column are computed when a method first needs
     them and kept in a checkpoint, which all other results of the job read.
+    Unless the columns are given, all that both tables have are compared
+    (:func:`claimlens.columns.monitored_columns`).
     """
 
     def __init__(self, scored: DataFrame, baseline: DataFrame, batch_col: str = BATCH_COL,
@@ -111,9 +113,10 @@ class DriftJob:
         self.scored = scored
         self.baseline = baseline
         self.batch_col = batch_col
-        self.numeric_cols = C.MONITORED_NUMERIC_COLS if numeric_cols is None else numeric_cols
-        self.categorical_cols = (C.MONITORED_CATEGORICAL_COLS if categorical_cols is None
-                                 else categorical_cols)
+        found = C.monitored_columns(scored.drop(batch_col).schema, baseline.schema)
+        self.numeric_cols = found.numeric if numeric_cols is None else numeric_cols
+        self.categorical_cols = found.categorical if categorical_cols is None else categorical_cols
+        self.absent_cols = found.absent
         self.num_buckets = num_buckets
         self._plans: dict = {}
 
@@ -128,6 +131,11 @@ class DriftJob:
         return self._plans[name]
 
     # ----- inputs -------------------------------------------------------
+    def absent_columns(self) -> DataFrame:
+        """Columns that can't be compared, and the side (batch or baseline) that lacks them."""
+        return self.scored.sparkSession.createDataFrame(
+            sorted(self.absent_cols.items()), "column_name string, absent_from string")
+
     def batch_columns(self) -> DataFrame:
         """Every (batch, monitored column) pair with the column's type."""
         return self._memo("batch_columns", self._batch_columns)
@@ -423,7 +431,9 @@ class CountedDriftJob(DriftJob):
 
     def __init__(self, scored: DataFrame, baseline: DataFrame, baseline_rows: int, batch_col: str = BATCH_COL,
                  numeric_cols: list[str] | None = None, categorical_cols: list[str] | None = None):
-        super().__init__(scored, baseline, batch_col, numeric_cols, categorical_cols)
+        super().__init__(scored, baseline, batch_col,
+                         C.MONITORED_NUMERIC_COLS if numeric_cols is None else numeric_cols,
+                         C.MONITORED_CATEGORICAL_COLS if categorical_cols is None else categorical_cols)
         self.baseline_rows = baseline_rows
 
     def _baseline_rows(self) -> int:

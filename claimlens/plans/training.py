@@ -36,7 +36,7 @@ QUICK_SAMPLE = 10000
 
 @dataclass(frozen=True)
 class TrainingOutputs:
-    """Where training runs write: run log, baselines, models, quarantine.
+    """Where training runs write: run log, baselines, models, finished trials, quarantine.
 
     Scoring and monitoring take the same folders, so a run that training has
     promoted serves from then on.  Several runs share one root: the run log and
@@ -57,6 +57,10 @@ class TrainingOutputs:
     def models(self) -> str:
         return os.path.join(self.root, "models")
 
+    @property
+    def trials(self) -> str:
+        return os.path.join(self.root, "trials")
+
     @property
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
@@ -129,7 +133,8 @@ def train_on(records: DataFrame, outputs: TrainingOutputs, quick: bool = False,
     ``drawn`` gives the parameters to compare, instead of ``candidates`` random ones.
 
     Also written: the run's baseline rows (a folder per run), the saved model
-    and the quarantined records.
+    and the quarantined records.  A run that was stopped during the search may be
+    started again: it takes the trials that were finished and fits the rest.
     """
     spark = records.sparkSession
     model_name = model_name or (C.QUICK_MODEL if quick else C.CLASSIFIER_MODEL)
@@ -144,8 +149,8 @@ def train_on(records: DataFrame, outputs: TrainingOutputs, quick: bool = False,
 
     fold_table = sampling.stratified_kfold(train.select(C.ID_COL, C.LABEL_COL), folds, seed)
     drawn = tuning.draw_candidates(candidates, seed) if drawn is None else drawn
-    fold_scores = tuning.cv_fold_scores(train_vectors, fold_table, drawn, bins, folds, seed,
-                                        parallelism)
+    fold_scores = tuning.cv_fold_scores(train_vectors, fold_table, drawn, bins,
+                                        tuning.Trials.of(outputs.trials, train), folds, seed, parallelism)
     ranked = tuning.rank_candidates(fold_scores, drawn)
     best = drawn[ranked.where(F.col("rank") == 1).first()["candidate"] - 1]
 

@@ -46,10 +46,10 @@ def read_drift_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "drift_metrics")
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """What a job has written to ``path``, or None if nothing is there yet."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from claimlens import columns as C
+from claimlens.operators.drift import DriftJob
 from claimlens.plans import ingest, monitoring
 from claimlens.sources import tables as T
 
@@ -49,3 +51,47 @@ def test_monitoring_writes_history_and_request(spark, small_dir):
     assert spark.read.parquet(os.path.join(root, "retrain_requests")).count() == 1
     stored = spark.read.parquet(os.path.join(root, "drift_metrics"))
     assert stored.where(F.col("timestamp") == rows[0]["timestamp"]).count() == 1
+
+
+METRICS = "timestamp timestamp_ntz, prediction_drift double, num_drifted_columns int, share_missing_values double"
+
+
+def _files(path):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
+
+
+def test_history_keeps_the_files_of_other_days(spark, tmp_path):
+    path = str(tmp_path / "history")
+    early, noon, next_day = dt.datetime(2025, 7, 1), dt.datetime(2025, 7, 1, 12), dt.datetime(2025, 7, 2)
+    start = spark.createDataFrame([(early, 0.1, 1, 0.0), (noon, 0.2, 2, 0.0), (next_day, 0.3, 3, 0.0), (None, 0.4, 4, 0.0)], METRICS)
+    monitoring.store_metrics(spark, spark.createDataFrame([(noon, 0.9, 9, 0.5)], METRICS), path, start)
+    before = _files(path)
+    monitoring.store_metrics(spark, spark.createDataFrame([(next_day, 0.8, 8, 0.5)], METRICS), path, start)
+    assert before - _files(path) == {f for f in before if "day=2025-07-02" in f}
+    got = {r.timestamp: r.num_drifted_columns for r in spark.read.parquet(path).collect()}
+    assert got == {early: 1, noon: 9, next_day: 8, None: 4}
+    # A day that was lost comes back from the start.
+    monitoring.store_metrics(spark, spark.createDataFrame([], METRICS), path, start)
+    assert spark.read.parquet(path).count() == 4
+
+
+def test_added_columns_are_monitored_and_removed_ones_reported(spark, small_dir, tmp_path):
+    scored = T.read_scored_policies(spark, small_dir)
+    baseline = T.read_baseline_rows(spark, small_dir)
+    known = DriftJob(scored, baseline)
+    assert set(known.numeric_cols) == set(C.MONITORED_NUMERIC_COLS)
+    assert set(known.categorical_cols) == set(C.MONITORED_CATEGORICAL_COLS) and known.absent_columns().isEmpty()
+
+    added = F.when(F.col("airbags") > 2, "many").otherwise("few")
+    folder = str(tmp_path / "tables")
+    for name in ("model_runs", "drift_metrics"):
+        T.read_table(spark, small_dir, name).write.parquet(T.table_path(folder, name))
+    scored.withColumn("grade", F.lit("none")).withColumn("fresh", F.lit(1)).drop("width").write.parquet(T.table_path(folder, "scored_policies"))
+    baseline.withColumn("grade", added).write.parquet(T.table_path(folder, "baseline_rows"))
+    root = str(tmp_path / "out")
+    changed = monitoring.monitor_drift_backfill(spark, folder, root).orderBy("timestamp").collect()
+    absent = {tuple(r) for r in spark.read.parquet(os.path.join(root, "absent_columns")).collect()}
+    assert absent == {("width", "batch"), ("fresh", "baseline")}
+    # The added column is unlike the baseline on every day.
+    job = DriftJob(scored.withColumn("grade", F.lit("none")), baseline.withColumn("grade", added), numeric_cols=[], categorical_cols=["grade"])
+    assert changed and job.column_scores().where("not drifted").isEmpty()

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
 from claimlens.operators import evaluation, prepare, tuning
 from claimlens.operators import model as M
+from claimlens.operators.sampling import stratified_kfold
 from claimlens.sources import tables as T
 
 
@@ -57,3 +60,37 @@ def test_model_learns_on_held_out_rows(spark):
     preds = M.predict(model, split.where("split = 'test'"), [C.ID_COL, C.LABEL_COL])
     auc = evaluation.ranking_metrics(preds.withColumn("g", F.lit(1)), ["g"]).first()["roc_auc"]
     assert auc > 0.6
+
+
+def test_stopped_search_goes_on_where_it_was(spark, tmp_path, monkeypatch):
+    rows = spark.range(400).select(
+        F.concat(F.lit("P"), "id").alias(C.ID_COL), (F.col("id") % 7 == 0).cast("int").alias(C.LABEL_COL),
+        F.array((F.col("id") % 7).cast("double"), (F.col("id") % 5).cast("double")).alias("v"))
+    vectors = rows.select(C.ID_COL, array_to_vector("v").alias(M.FEATURES), F.col(C.LABEL_COL).cast("double").alias(M.LABEL))
+    folds = stratified_kfold(rows.select(C.ID_COL, C.LABEL_COL), 2, 1)
+    drawn = [M.GbtParams(n_estimators=1, max_depth=1), M.GbtParams(n_estimators=2, max_depth=1)]
+    fit, fitted = tuning.fit_early_stopped, []
+
+    def fit_some(train, params, *rest):
+        if len(fitted) == stop_after:
+            raise RuntimeError("the cluster went away")
+        fitted.append(params)
+        return fit(train, params, *rest)
+
+    def search(path):
+        kept = tuning.Trials.of(str(tmp_path / path), rows)
+        got = tuning.cv_fold_scores(vectors, folds, drawn, 8, kept, 2, 1, 1)
+        return sorted(tuple(r) for r in got.collect())
+
+    monkeypatch.setattr(tuning, "fit_early_stopped", fit_some)
+    stop_after = 3
+    with pytest.raises(RuntimeError):
+        search("stopped")
+    stop_after = None
+    resumed = search("stopped")
+    assert fitted == [drawn[0], drawn[0], drawn[1], drawn[1]]
+    assert resumed == search("whole") and len(fitted) == 8
+    assert [r[:2] for r in resumed] == [(1, 0), (1, 1), (2, 0), (2, 1)] and sum(r[2] for r in resumed) == 800
+    # Other training rows have trials of their own.
+    other = tuning.Trials.of(str(tmp_path / "stopped"), rows.where(f"{C.ID_COL} != 'P1'"))
+    assert other.name(drawn[0], 0, 2, 1) not in {r.trial for r in other.finished(spark).collect()}
