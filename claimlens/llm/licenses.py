@@ -2,21 +2,21 @@
 
 Words such as "licensed" or "permission" mark the places to look at.  There, a
 block as long as each known notice is compressed by zstandard with that notice as
-a raw dictionary.  Notices that save against compression without a dictionary are
-compared word by word: a short notice has to be there word for word, a long one may
-differ in one word of twenty, since names and line breaks vary, but not in its
-version or in words that tell related licenses apart.  Of the notices that this
-confirms, the one with most words in common names the license, so a text that
-continues another license's is not taken for that one.
+a raw dictionary.  The notices are ranked by the octets that this saves against
+compression without a dictionary.  In this order they are compared word by word, and
+the first that is confirmed names the license: a short notice has to be there word
+for word, a long one may differ in one word of twenty, since names and line breaks
+vary, but not in its version or in words that tell related licenses apart.  A notice
+that the text denies ("not released under") is none.
 
 The full text of a long license is recognised by its title and date.
 
 Only texts with such a word leave the JVM.  Case, punctuation and line breaks
-don't count as wording, but numbers do.
+don't count as wording, but numbers do.  "Licensed", "released" and "distributed" are
+one word here, "under the terms of the" reads as "under", and "version 2" and "v2" as "2".
 
 Defined cases: null and empty texts have no notices; each notice of a text gives
-a row; repeated documents give repeated rows; ties go to the notice that saves most,
-then to the one listed first.
+a row; repeated documents give repeated rows; ties go to the notice listed first.
 """
 
 from __future__ import annotations
@@ -48,15 +48,17 @@ _GNU_NOTICES = tuple((license, wording) for license, name, short, version, date
     f"""redistribute it and/or modify it under the terms of the GNU {name} version {version} as published by the
         Free Software Foundation""",
     f"GNU {name} Version {version}, {date}",
-    *(f"{verb} under the {title}{number}" for verb in ("Licensed", "Released", "Distributed")
-      for title in (f"GNU {name}", f"GNU {short}", short) for number in (f", version {version}", f" v{version}")),
-    *(f"{verb} under the {short}v{version}" for verb in ("Licensed", "Released", "Distributed"))))
+    *(f"Licensed under the {title}, version {version}" for title in (f"GNU {name}", f"GNU {short}", short)),
+    f"Licensed under the {short}v{version}")) + tuple(
+        (f"GFDL-{version}", f"""Permission is granted to copy, distribute and/or modify this document under the terms of the
+        GNU Free Documentation License, Version {version}""") for version in ("1.1", "1.2", "1.3"))
 _COMMONS_NOTICES = tuple(
-    (f"CC-{code}-{version}", f"licensed under a Creative Commons {name} {version} {scope} License")
+    (f"CC-{code}-{version}", wording)
     for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
                        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
                        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
-    for version, scope in (("4.0", "International"), ("3.0", "Unported")))
+    for version, scope in (("4.0", "International"), ("3.0", "Unported"))
+    for wording in (f"licensed under a Creative Commons {name} {version} {scope} License", f"Licensed under CC {code} {version}"))
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
         permitted provided that the following conditions are met: 1. Redistributions of source code must retain
         the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in
@@ -64,14 +66,11 @@ _BSD = """Redistribution and use in source and binary forms, with or without mod
         disclaimer in the documentation and/or other materials provided with the distribution."""
 _TEXTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
     ("all-rights-reserved", "All rights reserved"),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
         and associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -98,29 +97,40 @@ _TEXTS = (
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("Apache-2.0", "Released under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Distributed under the Apache License, Version 2.0"),
-    ("MIT", "Distributed under the MIT License"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "under the terms of the Eclipse Public License v1.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
 )
+_WORDINGS = _TEXTS + _GNU_NOTICES + _COMMONS_NOTICES
+_IDENTIFIERS = tuple(
+    (license, f"SPDX-License-Identifier: {license}{suffix}") for license in dict(_WORDINGS) if license != "all-rights-reserved"
+    for suffix in (("", "-only", "-or-later") if "GPL" in license or "GFDL" in license else ("",)))
 #: Known wordings by license.
-NOTICES = _TEXTS + _GNU_NOTICES + _COMMONS_NOTICES
+NOTICES = _IDENTIFIERS + _WORDINGS
 #: Every notice has one of these words; a block is laid out from its first one.
 CUES = ("licensed", "released", "distributed", "rights", "permission", "redistribution", "redistribute", "gnu", "apache",
-        "mozilla", "cc0")
+        "mozilla", "cc0", "eclipse", "spdx")
+#: Verbs that mean the same in a notice.
+SAME = {"released": "licensed", "distributed": "licensed"}
+#: Words between "under" and a license's name that don't matter.
+FILLERS = frozenset(("the", "a", "an", "terms", "and", "conditions", "of"))
+#: A word before a notice that denies it ("t" as in "isn't"), and one after "reserved" that makes it a plain sentence.
+DENIALS, RESERVERS = frozenset(("not", "never", "nor", "t")), frozenset(("by", "for", "to"))
 #: Words that tell related licenses apart, as numbers do in a notice with a version.
 TELLING = frozenset(("lesser", "library", "affero"))
 #: Words that may differ, as a share of the notice's words.
 DIFFERENT = 0.05
 LEVEL = 3
 _WORD = re.compile(r"[^\W_]+")
+_VERSION = re.compile(r"v(?=\d)")
 
 
 class Notice(NamedTuple):
     license: str
     words: list[str]
     cue: int  # position of the first cue
+    versioned: bool
     compressor: zstandard.ZstdCompressor
 
 
@@ -132,15 +142,28 @@ class Found(NamedTuple):
     different: int
 
 
+def _reading(text: str) -> list[tuple[str, int, int]]:
+    """The words that count as wording, with their places in the text."""
+    words: list[tuple[str, int, int]] = []
+    for m in _WORD.finditer(text):
+        word = m[0].lower()
+        if words and words[-1][0] == "under" and word in FILLERS:
+            continue
+        if word[0].isdigit() and words and words[-1][0] in ("version", "v"):
+            words.pop()
+        words.append((SAME.get(word, _VERSION.sub("", word) if word[0] == "v" else word), m.start(), m.end()))
+    return words
+
+
 @lru_cache(maxsize=1)
 def _notices() -> tuple[tuple[Notice, ...], zstandard.ZstdCompressor]:
-    known = []
+    known: dict[str, Notice] = {}
     for name, text in NOTICES:
-        words = _WORD.findall(text.lower())
+        words = [w for w, _, _ in _reading(text)]
         wording = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         cue = next(i for i, w in enumerate(words) if w in CUES)
-        known.append(Notice(name, words, cue, _compressor(dict_data=wording)))
-    return tuple(known), _compressor()
+        known.setdefault(" ".join(words), Notice(name, words, cue, "version" in text.lower(), _compressor(dict_data=wording)))
+    return tuple(known.values()), _compressor()
 
 
 def _compressor(**options) -> zstandard.ZstdCompressor:
@@ -162,9 +185,23 @@ def _telling(words: list[str], versioned: bool) -> list[str]:
     return [w for w in words if w in TELLING or versioned and w.isdigit()]
 
 
+def _confirmed(notice: Notice, words: list[tuple[str, int, int]], start: int, block: list[str]) -> tuple[int, int, int] | None:
+    """(differing words, first word, end) of the notice in a block of the text, if its wording is there."""
+    different, first, last = _differences(notice.words, block)
+    if different > DIFFERENT * len(notice.words) or (
+            _telling(notice.words, notice.versioned) != _telling(block[first:last], notice.versioned)):
+        return None
+    first, last = start + first, start + last
+    if first and words[first - 1][0] in DENIALS:
+        return None
+    if notice.words[-1] == "reserved" and last < len(words) and words[last][0] in RESERVERS:
+        return None
+    return different, first, last
+
+
 def find_notices(text: str) -> list[Found]:
     """All notices of a text in order; positions count code points."""
-    words = [(m[0].lower(), m.start(), m.end()) for m in _WORD.finditer(text)]
+    words = _reading(text)
     known, plain = _notices()
     found, free = [], 0
     for at, (word, _, _) in enumerate(words):
@@ -179,18 +216,14 @@ def find_notices(text: str) -> list[Found]:
             block = [w for w, _, _ in words[start:at - notice.cue + len(notice.words) + int(len(notice.words) * DIFFERENT)]]
             octets = " ".join(block).encode()
             saved = len(plain.compress(octets)) - len(notice.compressor.compress(octets))
-            if saved <= 0:
-                continue
-            different, first, last = _differences(notice.words, block)
-            versioned = "version" in notice.words
-            if different <= DIFFERENT * len(notice.words) and (
-                    _telling(notice.words, versioned) == _telling(block[first:last], versioned)):
-                common = max(len(notice.words), last - first) - 2 * different
-                ranked.append((-common, -saved, order, Found(
-                    notice.license, words[start + first][1], words[start + last - 1][2], saved / len(octets), different), start + last))
-        if ranked:
-            *_, notice_found, free = min(ranked, key=lambda r: r[:3])
-            found.append(notice_found)
+            if saved > 0:
+                ranked.append((-saved, order, start, block, len(octets)))
+        for less, order, start, block, size in sorted(ranked):
+            place = _confirmed(known[order], words, start, block)
+            if place:
+                different, first, free = place
+                found.append(Found(known[order].license, words[first][1], words[free - 1][2], -less / size, different))
+                break
     return found
 
 

@@ -6,8 +6,9 @@ together.  A small classifier then learns, from a vector alone, how its neighbou
 spread over the parts.  Every vector of the table is indexed under its most
 probable part.  A query goes to its most probable parts until these are expected
 to hold the share ``REACH`` of its neighbours and do hold as many vectors as are
-asked for, and meets all their vectors in exact distances.  So a query in a dense spot visits one or two parts, and one without
-close neighbours many.
+asked for, and meets all their vectors in exact distances.  So a query in a dense
+spot visits one or two parts, and one without close neighbours many.  The number of
+parts follows the number of vectors, up to ``MOST_PARTS``.
 
 Defined cases: see ``vectors.usable_vectors`` for rows that take no part, and
 zero vectors don't either; a query finds vectors of its own length, and never itself; ties go to the smaller id;
@@ -27,12 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from claimlens.llm import vectors
+from claimlens.session import materialize
 from claimlens.sources.tables import read_table
 
 K, EVERY = 10, 100
 #: Vectors that the partition is learned from, at most.
 SAMPLE = 8192
-PARTS, NEIGHBOURS, SLACK = 32, 10, 0.05
+NEIGHBOURS, SLACK = 10, 0.05
+#: Parts that vectors of one length are cut into, and vectors that a part holds until there are that many parts.
+LEAST_PARTS, MOST_PARTS, PART_SIZE = 32, 128, 1024
 #: Share of a query's neighbours that the visited parts should hold.
 REACH = 0.97
 STEPS, RATE = 400, 0.02
@@ -40,6 +44,7 @@ STEPS, RATE = 400, 0.02
 
 def neighbour_graph(values: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k nearest other vectors of each one."""
+    values = values - values.mean(0)
     squares = (values ** 2).sum(1)
     near = np.empty((len(values), k), np.int64)
     for at in range(0, len(values), 512):
@@ -91,41 +96,54 @@ def spread(part: np.ndarray, near: np.ndarray, parts: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Router:
-    """A softmax classifier from vectors to parts."""
+    """A softmax classifier from vectors to parts.
+
+    Vectors are measured from the ``middle`` of those it learned from, in units of their ``spread``.
+    """
 
     weights: np.ndarray  # a row for each component, and one for the constant
+    middle: np.ndarray
+    spread: float
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
-        sums = values @ self.weights[:-1] + self.weights[-1]
+        sums = (values - self.middle) / self.spread @ self.weights[:-1] + self.weights[-1]
         powers = np.exp(sums - sums.max(1, keepdims=True))
         return powers / powers.sum(1, keepdims=True)
 
     @classmethod
     def learn(cls, values: np.ndarray, shares: np.ndarray) -> Router:
         """Fit the expected shares of neighbours in each part by gradient steps (Adam)."""
-        inputs = np.hstack([values, np.ones((len(values), 1))])
-        router = cls(np.zeros((inputs.shape[1], shares.shape[1])))
+        middle = np.median(values, axis=0)
+        # Typical vectors get the length one.
+        spread = float(np.sqrt(np.median(((values - middle) ** 2).sum(1)))) or 1.0
+        inputs = np.hstack([(values - middle) / spread, np.ones((len(values), 1))])
+        router = cls(np.zeros((inputs.shape[1], shares.shape[1])), middle, spread)
         mean = square = np.zeros_like(router.weights)
         for step in range(1, STEPS + 1):
             slope = inputs.T @ (router.probabilities(values) - shares) / len(values)
             mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
             change = mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
-            router = cls(router.weights - 10 * RATE * change)
+            router = cls(router.weights - 10 * RATE * change, middle, spread)
         return router
 
 
-def learn_router(rows: DataFrame, parts: int = PARTS) -> Router:
+def parts_for(count: int) -> int:
+    """The number of parts, a power of two."""
+    return min(MOST_PARTS, max(LEAST_PARTS, 1 << max(0, count // PART_SIZE).bit_length()))
+
+
+def learn_router(rows: DataFrame, parts: int = LEAST_PARTS) -> Router:
     """Fit on ``SAMPLE`` vectors at most, the first by a hash of their id."""
     values = vectors.matrix(rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toArrow())
     near = neighbour_graph(values, NEIGHBOURS)
     return Router.learn(values, spread(balanced_parts(values, near, parts), near, parts) / NEIGHBOURS)
 
 
-def learn_routers(rows: DataFrame, parts: int = PARTS) -> dict[int, Router]:
+def learn_routers(rows: DataFrame) -> dict[int, Router]:
     """A router for each length that has enough vectors to be cut into parts."""
     lengths = rows.groupBy(F.size("v").alias("length")).agg(F.count("*").alias("held"))
-    return {r["length"]: learn_router(rows.where(F.size("v") == r["length"]), parts)
-            for r in lengths.where(F.col("held") >= 4 * parts * NEIGHBOURS).collect()}
+    return {r["length"]: learn_router(rows.where(F.size("v") == r["length"]), parts_for(r["held"]))
+            for r in lengths.where(F.col("held") >= 4 * LEAST_PARTS * NEIGHBOURS).collect()}
 
 
 def _routed(rows: DataFrame, routers: dict[int, Router], reach: float,
@@ -142,7 +160,7 @@ def _routed(rows: DataFrame, routers: dict[int, Router], reach: float,
             lengths = np.array([len(v) for v in batch], np.int64)
             found = np.empty(len(batch), object)
             for length in np.unique(lengths).tolist():
-                at, first = np.flatnonzero(lengths == length), length * PARTS
+                at, first = np.flatnonzero(lengths == length), length * MOST_PARTS
                 if length not in routers:
                     for i in at:
                         found[i] = [first]
@@ -162,17 +180,23 @@ def _routed(rows: DataFrame, routers: dict[int, Router], reach: float,
 
 def nearest(table: DataFrame, k: int = K, every: int = EVERY, reach: float = REACH) -> DataFrame:
     """The k nearest vectors found for each one whose id is divisible by ``every``."""
-    rows = vectors.usable_vectors(table).where(F.exists("v", lambda x: x != 0))
+    # The routers, the index and the queries all read these rows.
+    rows = materialize(vectors.usable_vectors(table).where(F.exists("v", lambda x: x != 0)))
     routers = learn_routers(rows)
 
     def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
         ids, query_ids = (t.column("id").to_numpy() for t in (candidates, asked))
         values, queries = vectors.matrix(candidates), vectors.matrix(asked)
-        squares = (values ** 2).sum(1) - 2 * queries @ values.T + (queries ** 2).sum(1)[:, None]
+        # Far from zero the products would be larger than the distances, so both are measured from the middle.
+        middle = np.median(values, axis=0)
+        near, far = values - middle, queries - middle
+        lengths, asked_lengths = (near ** 2).sum(1), (far ** 2).sum(1)[:, None]
+        squares = lengths - 2 * far @ near.T + asked_lengths
         squares[query_ids[:, None] == ids] = np.inf
         # Sums of products are rounded, so whatever may be among the first k is measured again.
-        last = np.partition(squares, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
-        query, at = np.nonzero((squares <= last[:, None] + 1e-9 * (1 + last[:, None])) & (squares < np.inf))
+        rounding = 1e-15 * near.shape[1] * (lengths + asked_lengths)
+        last = np.partition(squares + rounding, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+        query, at = np.nonzero((squares - rounding <= last[:, None]) & (squares < np.inf))
         apart = np.sqrt(((values[at] - queries[query]) ** 2).sum(1))
         best = vectors.first_k(query, apart, ids[at], k)
         return vectors.found(query_ids[query[best]], ids[at[best]], apart[best])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from claimlens.llm import licenses
@@ -76,6 +78,41 @@ def test_usual_headers_and_texts(name, text):
     assert [f.license for f in licenses.find_notices(f"/* Some file.\n * {text}\n */ int main")] == [name]
 
 
+@pytest.mark.parametrize("text,names", [
+    ("SPDX-License-Identifier: MIT", ["MIT"]), ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+    ("It is licensed under the terms of the MIT license.", ["MIT"]), ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+    ("The photos are licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]), ("Released under the GPL v3", ["GPL-3.0"]),
+    ("""This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0
+        which is available at""", ["EPL-2.0"]),
+    ("""Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+        Documentation License, Version 1.3 or any later version""", ["GFDL-1.3"]),
+    ("All rights reserved by the king", []), ("It is not released under the MIT License", []),
+    ("It isn't licensed under CC BY 4.0. All rights reserved.", ["all-rights-reserved"]),
+])
+def test_short_forms_and_denials(text, names):
+    assert [f.license for f in licenses.find_notices(text)] == names
+
+
+def test_equals_trying_every_notice_at_every_place():
+    known = [(name, [w for w, _, _ in licenses._reading(text)]) for name, text in licenses.NOTICES]
+
+    def plain(text):
+        words, at, found = licenses._reading(text), 0, []
+        while at < len(words):
+            fits = [(len(n), name) for name, n in known if n == [w for w, _, _ in words[at:at + len(n)]]]
+            if fits:
+                size, name = max(fits, key=lambda f: f[0])
+                found.append((name, words[at][1], words[at + size - 1][2]))
+            at += max(fits)[0] if fits else 1
+        return found
+
+    rng = random.Random(3)
+    for _ in range(60):
+        parts = [w for _, text in rng.sample(licenses.NOTICES, 4) for w in (" ".join(text.split()), "and some rights of the river", "were released in May.")]
+        text = " ".join(parts)
+        assert [f[:3] for f in licenses.find_notices(text)] == plain(text)
+
+
 def test_unknown_version_is_no_notice():
     assert licenses.find_notices(GNU.format("This program", ":", "General Public License", "4", "General Public License")) == []
 

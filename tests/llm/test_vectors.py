@@ -89,6 +89,18 @@ def test_recall_of_learned_partitions(spark):
     assert len(got & want) / len(want) >= 0.9
 
 
+@pytest.mark.parametrize("count", [300, 3000])
+def test_neighbours_far_from_zero_are_the_same(spark, count):
+    values = np.random.default_rng(5).integers(-512, 512, (count, 8)) / 512
+    near, far = ({(r.query_id, r["rank"]): (r.vec_id, r.score) for r in neighbours.nearest(spark.createDataFrame(
+        [(i, v, 0) for i, v in enumerate((values + shift).tolist())], "vec_id long, embedding array<double>, label int")).collect()}
+        for shift in (0, 1 << 20))
+    if count == 300:
+        assert near == far and len(far) == 30
+    want = {(q, i) for q, found in brute_neighbours(dict(enumerate(values.tolist()))).items() for i, _ in found}
+    assert len(want & {(q, i) for (q, _), (i, _) in far.items()}) >= 0.9 * len(want)
+
+
 def test_outlying_queries_find_enough(spark):
     rng = np.random.default_rng(4)
     values = rng.normal(size=(2000, 8))
