@@ -35,6 +35,8 @@ K, EVERY = 10, 100
 #: Vectors that the partition is learned from, at most.
 SAMPLE = 8192
 NEIGHBOURS, SLACK = 10, 0.05
+#: Neighbours that the router learns from.  Those in a sample are farther than those in the table, so the nearest are enough.
+CLOSE = 3
 #: Parts that vectors of one length are cut into, and vectors that a part holds until there are that many parts.
 LEAST_PARTS, MOST_PARTS, PART_SIZE = 32, 128, 1024
 #: Share of a query's neighbours that the visited parts should hold.
@@ -43,7 +45,7 @@ STEPS, RATE = 400, 0.02
 
 
 def neighbour_graph(values: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k nearest other vectors of each one."""
+    """Positions of the k nearest other vectors of each one, nearest first."""
     values = values - values.mean(0)
     squares = (values ** 2).sum(1)
     near = np.empty((len(values), k), np.int64)
@@ -51,7 +53,9 @@ def neighbour_graph(values: np.ndarray, k: int) -> np.ndarray:
         part = values[at:at + 512]
         far = squares - 2 * part @ values.T
         far[np.arange(len(part)), at + np.arange(len(part))] = np.inf
-        near[at:at + 512] = np.argpartition(far, k - 1, axis=1)[:, :k]
+        first = np.argpartition(far, k - 1, axis=1)[:, :k]
+        order = np.argsort(np.take_along_axis(far, first, 1), axis=1)
+        near[at:at + 512] = np.take_along_axis(first, order, 1)
     return near
 
 
@@ -136,7 +140,7 @@ def learn_router(rows: DataFrame, parts: int = LEAST_PARTS) -> Router:
     """Fit on ``SAMPLE`` vectors at most, the first by a hash of their id."""
     values = vectors.matrix(rows.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").toArrow())
     near = neighbour_graph(values, NEIGHBOURS)
-    return Router.learn(values, spread(balanced_parts(values, near, parts), near, parts) / NEIGHBOURS)
+    return Router.learn(values, spread(balanced_parts(values, near, parts), near[:, :CLOSE], parts) / CLOSE)
 
 
 def learn_routers(rows: DataFrame) -> dict[int, Router]:
