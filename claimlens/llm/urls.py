@@ -83,7 +83,8 @@ class Level(NamedTuple):
 
 
 def _position(key: Column, level: int, i: int, bits: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(bits))
+    # The key comes last, so that keys with the same hash on one level differ on others.
+    return F.pmod(F.xxhash64(F.lit(level), F.lit(i), key), F.lit(bits))
 
 
 def _encode(keys: DataFrame, number: int, count: int, passing: float) -> Level | None:
