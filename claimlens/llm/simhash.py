@@ -35,8 +35,9 @@ from claimlens.session import materialize
 from claimlens.sources.tables import read_table
 
 SHINGLE_WORDS, MOST_BITS, SEED = 3, 3, 42
-#: Fingerprints that a subtrie may hold to be walked in one task.
-SUBTRIE = 16_384
+#: Fingerprints that a subtrie may hold to be walked in one task: this many at least, then a share of all, up to a limit.
+#: Where fingerprints are spread evenly, four levels then part up to eight million of them, with 15 copies of each.
+SUBTRIE, SHARE, LARGEST_SUBTRIE = 16_384, 1 / 8, 1 << 19
 #: Levels of the trie between two tables of node pairs.
 STEP = 4
 #: Shingles whose bits are counted at once, and node pairs followed at once.
@@ -150,10 +151,11 @@ def _node_pairs(prints: DataFrame, most: int) -> list[tuple[int, DataFrame]]:
     """Pairs of subtries to walk, as (level, table of one and other) for each level at which some end."""
     found, level = [], 0
     rows = prints.count()
+    room = 2 * min(LARGEST_SUBTRIE, max(SUBTRIE, int(SHARE * rows)))
     # Read back from the checkpoint, the root's zeros are no constants that would turn the joins below into products.
     pairs = materialize(prints.sparkSession.createDataFrame([(0, 0, 2 * rows)], "one long, other long, size long"))
     while True:
-        ready = F.col("size") <= 2 * SUBTRIE if level < 64 else F.lit(True)
+        ready = F.col("size") <= room if level < 64 else F.lit(True)
         found.append((level, pairs.where(ready).select("one", "other")))
         left = pairs.where(~ready)
         if level == 64 or left.isEmpty():

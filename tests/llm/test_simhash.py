@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -69,6 +70,18 @@ def test_groups_do_not_depend_on_where_the_trie_is_cut(spark, monkeypatch):
         assert {v: got.get(v, v) for v in values} == want
 
 
+@pytest.mark.parametrize("count", [1500, 6000])
+def test_copies_in_the_join_do_not_grow(spark, monkeypatch, count):
+    monkeypatch.setattr(simhash, "SUBTRIE", 50)
+    rng = random.Random(5)
+    values = [rng.getrandbits(64) - 2**63 for _ in range(count)]
+    copies = 0
+    for level, pairs in simhash._node_pairs(spark.createDataFrame([(v,) for v in values], "print long"), 3):
+        held = Counter(v % 2**64 >> 64 - level for v in values)
+        copies += sum(held[node] for row in pairs.collect() for node in {row.one, row.other})
+    assert count < copies < 20 * count
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(60)] + [(1000, 1000 + i) for i in range(1, 50)] + [(7, 7), (None, 3), (2000, 1999)]
     got = {r.high: r.low for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
