@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
+from claimlens.operators.cumulative import running_sums
 from claimlens.operators.drift import BATCH_COL
 
 SERVED_CLAIM_OUTCOMES_SQL = """
@@ -46,6 +47,20 @@ SELECT DISTINCT timestamp, written_at, prediction_drift, num_drifted_columns, sh
 FROM drift_history QUALIFY written_at = max(written_at) OVER (PARTITION BY timestamp)
 """
 
+REJECTION_CUTOFFS_SQL = """
+WITH counted AS (
+  SELECT run_id, claim_probability AS cutoff, count(*) AS n, count(*) FILTER (claim_status = 1) AS p
+  FROM baseline_rows WHERE NOT isnan(claim_probability) GROUP BY ALL),
+refusing AS (
+  SELECT run_id, cutoff, sum(n) OVER down AS refused, sum(p) OVER down AS claims_avoided,
+         sum(n) OVER (PARTITION BY run_id) AS policies, sum(p) OVER (PARTITION BY run_id) AS claims
+  FROM counted WINDOW down AS (PARTITION BY run_id ORDER BY cutoff DESC))
+SELECT run_id, cutoff, refused::BIGINT AS refused, claims_avoided::BIGINT AS claims_avoided,
+       refused / policies AS refused_share, claims_avoided / refused AS precision,
+       claims_avoided / nullif(claims, 0) AS recall
+FROM refusing
+"""
+
 
 def served_claim_outcomes(scored: DataFrame, records: DataFrame) -> DataFrame:
     """Hits and misses of the served predictions per batch and model run.
@@ -92,6 +107,24 @@ def claim_calibration(baseline: DataFrame) -> DataFrame:
     ).withColumn("actual_share", F.col("actual_claims") / F.col("rows"))
 
 
+def rejection_cutoffs(baseline: DataFrame) -> DataFrame:
+    """Policies refused and claims avoided per run if all from a probability on are refused.
+
+    Each probability of a run is a cut-off; equal ones are refused together.  The
+    counts are summed over ordered ranges, so a run needs no task of its own.
+    """
+    counts = (baseline.where(~F.isnan(C.PROBABILITY_COL))
+              .groupBy("run_id", F.col(C.PROBABILITY_COL).alias("cutoff"))
+              .agg(F.count("*").alias("n"), F.count_if(F.col(C.LABEL_COL) == 1).alias("p"))
+              .withColumn("_down", -F.col("cutoff")))
+    totals = counts.groupBy("run_id").agg(F.sum("n").alias("_policies"), F.sum("p").alias("_claims"))
+    refused, avoided = F.col("cum_n"), F.col("cum_p")
+    return running_sums(counts, ["run_id"], ["_down"], ["n", "p"]).join(totals, "run_id").select(
+        "run_id", "cutoff", refused.cast("long").alias("refused"), avoided.cast("long").alias("claims_avoided"),
+        (refused / F.col("_policies")).alias("refused_share"), (avoided / refused).alias("precision"),
+        F.try_divide(avoided.cast("double"), F.col("_claims")).alias("recall"))
+
+
 def compact_drift_history(history: DataFrame) -> DataFrame:
     """One row per timestamp: the measurement written last, taken whole."""
     measures = ["written_at", "prediction_drift", "num_drifted_columns", "share_missing_values"]

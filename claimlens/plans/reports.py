@@ -297,6 +297,10 @@ def claim_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.claim_calibration(T.read_baseline_rows(spark, folder))
 
 
+def rejection_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.rejection_cutoffs(T.read_baseline_rows(spark, folder))
+
+
 def drift_history_compaction(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Compact the drift history, store it at ``out`` and return what is stored.
 
