@@ -156,7 +156,8 @@ def _node_pairs(prints: DataFrame, most: int) -> list[tuple[int, DataFrame]]:
     pairs = materialize(prints.sparkSession.createDataFrame([(0, 0, 2 * rows)], "one long, other long, size long"))
     while True:
         ready = F.col("size") <= room if level < 64 else F.lit(True)
-        found.append((level, pairs.where(ready).select("one", "other")))
+        if not (small := pairs.where(ready)).isEmpty():
+            found.append((level, small.select("one", "other")))
         left = pairs.where(~ready)
         if level == 64 or left.isEmpty():
             return found
@@ -175,13 +176,15 @@ def _node_pairs(prints: DataFrame, most: int) -> list[tuple[int, DataFrame]]:
 
 def fingerprint_groups(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
     """Links (high, low) from distinct fingerprints (column ``print``) to the least of their group."""
-    links = None
+    links = prints.sparkSession.createDataFrame([], "one long, other long")
     for level, pairs in _node_pairs(prints, most):
-        at = prints.withColumn("node", _prefix("print", level))
-        sides = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("node"))
-        walked = at.join(sides, "node").groupBy("one", "other").applyInPandas(
-            _walk, "one long, other long")
-        links = walked if links is None else links.union(walked)
+        if level:
+            at = prints.withColumn("node", _prefix("print", level))
+            sides = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("node"))
+            held = at.join(sides, "node")
+        else:  # the root holds them all, and is paired with itself
+            held = prints.withColumns({"one": F.lit(0), "other": F.lit(0)})
+        links = links.union(held.groupBy("one", "other").applyInPandas(_walk, "one long, other long"))
     return components(links)
 
 
