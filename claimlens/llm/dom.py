@@ -35,19 +35,23 @@ TOKENS = {
     "share": "share social follow tags meta byline author tools print".split(),
 }
 _TOKEN = re.compile(r"[a-z]+")
+#: Names such as has-sidebar tell what stands beside or within an element, not what it is.
+_ABOUT_OTHERS = re.compile(r"\b(?:has|with|without|no)[-_]+[a-z]+")
 FEATURES = [
     *(f"own_{k}" for k in TOKENS), *(f"above_{k}" for k in TOKENS), "is_paragraph", "is_heading", "is_item", "depth",
     "text", "link_share", "density", "stops", "place", "siblings", "sibling_text", "parent_link_share", "parent_text_share"]
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "tokens", "order", "text", "links", "tags", "stops", "inner")
+    __slots__ = ("tag", "parent", "children", "tokens", "order", "text", "links", "tags", "stops", "inner", "paragraph")
 
     def __init__(self, tag: str, parent: Node | None, tokens: frozenset[str]):
         self.tag, self.parent, self.tokens = tag, parent, tokens
         self.children: list[Node | str] = []
         self.order = self.text = self.links = self.stops = self.inner = 0
         self.tags = 1
+        #: The open paragraph that a block within this element would end.
+        self.paragraph: Node | None = self if tag == "p" else parent.paragraph if parent and tag not in _CONTAINERS else None
 
 
 class _Builder(HTMLParser):
@@ -61,12 +65,12 @@ class _Builder(HTMLParser):
         if tag in ("html", "body") and self.at.tag in ("html", "body"):
             if tag == self.at.tag:
                 return
-        elif tag in BLOCKS:
-            self._close({"p"}, _CONTAINERS)
+        elif tag in BLOCKS and self.at.paragraph:
+            self.at = self.at.paragraph.parent
         if tag in _CLOSES:
             self._close(_CLOSES[tag], _CONTAINERS - {"tbody", "thead", "tfoot"} if tag != "tr" else _CONTAINERS)
         words = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        node = Node(tag, self.at, frozenset(_TOKEN.findall(f"{tag} {words}".lower())))
+        node = Node(tag, self.at, frozenset(_TOKEN.findall(f"{tag} {_ABOUT_OTHERS.sub(' ', words.lower())}")))
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -131,6 +135,7 @@ def elements(root: Node) -> list[Node]:
     return found
 
 
+_PAGE_PARTS = frozenset("article main header footer nav content".split())
 _NONE = (0.0,) * len(TOKENS)
 _KINDS = {word: {k for k, words in TOKENS.items() if word in words} for words in TOKENS.values() for word in words}
 
@@ -140,11 +145,17 @@ def _token_kinds(tokens: frozenset[str]) -> tuple[float, ...]:
     return tuple(float(k in kinds) for k in TOKENS) if kinds else _NONE
 
 
+def _is_page_frame(node: Node, whole: int) -> bool:
+    """Whether a form holds the whole page, parts of a page included, as some server frameworks write it."""
+    return node.tag == "form" and node.text == whole and any(
+        isinstance(c, Node) and c.tokens & _PAGE_PARTS for c in node.children)
+
+
 def node_features(nodes: list[Node]) -> np.ndarray:
     """A row of ``FEATURES`` for each node, as ``elements`` orders them."""
     whole = max(1, nodes[0].text)
     rows, above, depth, before = [], [_NONE] * len(nodes), [0] * len(nodes), 0
-    own = [_token_kinds(n.tokens) for n in nodes]
+    own = [_NONE if _is_page_frame(n, whole) else _token_kinds(n.tokens) for n in nodes]
     for i, node in enumerate(nodes):
         up = node.parent
         if up:

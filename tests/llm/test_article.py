@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from claimlens.llm import article
@@ -47,6 +49,20 @@ def test_other_parts_are_left_out(rules, extra):
     assert article.main_texts([page.format(extra, ""), page.format("", extra)], rules) == [f"Mill\n{TEXT}"] * 2
 
 
+@pytest.mark.parametrize("frame", [
+    '<form id="page" method="post">{}</form>', '<div class="wrap has-sidebar">{}</div>', '<div class="with-header no-footer">{}</div>'])
+def test_frames_around_the_whole_page(rules, frame):
+    inside = f"""<header><a href="/">Site</a></header><nav><ul><li><a href="/a">Home</a></li></ul></nav>
+        <article><h1>Mill</h1><p>{TEXT}</p><p>{TEXT}</p></article><footer>Imprint</footer>"""
+    assert article.main_texts([f"<body>{frame.format(inside)}</body>"], rules) == [f"Mill\n{TEXT}\n{TEXT}"]
+
+
+def test_deep_nesting_takes_linear_time():
+    start = time.perf_counter()
+    nodes = elements(parse("<div>" * 100_000 + TEXT))
+    assert len(nodes) == 100_001 and time.perf_counter() - start < 10
+
+
 def test_unseen_layouts(rules):
     right = total = 0
     for seed in range(10_000, 10_200):
