@@ -112,12 +112,25 @@ def plan_mix(sized: DataFrame, rows: int, most: int = MOST, **targets) -> DataFr
             .drop("number", "schedule", "_order", "_bucket", "cum_size"))
 
 
+def in_training_order(plan: DataFrame) -> DataFrame:
+    """Add ``places`` to a plan: where the document stands in the training order, from 1, each time it is taken.
+
+    Documents of the same moment stand in the order of their keys.
+    """
+    rows = materialize(plan.withColumn("_row", F.monotonically_increasing_id()))
+    taken = rows.select("_row", "key", F.explode("moments").alias("moment"), F.lit(1).alias("place"))
+    numbered = running_sums(taken, [], ["moment", "key", "_row"], ["place"])
+    places = numbered.groupBy("_row").agg(F.sort_array(F.collect_list("cum_place")).alias("places"))
+    return (rows.join(places, "_row", "left").drop("_row")
+            .withColumn("places", F.coalesce("places", F.array().cast("array<long>"))))
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """What the mix takes of each document: doc_id, size, source_size, target, taken, moments."""
+    """What the mix takes of each document, and when: doc_id, size, source_size, target, taken, moments, places."""
     docs = read_table(spark, folder, "documents")
     sized = materialize(docs.select(F.col("doc_id").alias("key"), "source", word_count(F.col("text")).alias("size")))
-    return plan_mix(sized, sized.count()).select(
-        F.col("key").alias("doc_id"), "size", "source_size", "target", "taken", "moments")
+    return in_training_order(plan_mix(sized, sized.count())).select(
+        F.col("key").alias("doc_id"), "size", "source_size", "target", "taken", "moments", "places")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

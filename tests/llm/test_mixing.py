@@ -59,3 +59,13 @@ def test_mix_of_odd_documents(spark):
     assert all(abs(words[r.source] - r.target) <= 40 for r in plan)
     assert mixed.groupBy(F.struct(*docs.columns)).count().agg(F.max("count")).first()[0] <= 4  # the repeated row, twice
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_every_taken_document_has_a_place_in_the_training_order(spark, tmp_path):
+    rows = [(i, "word " * (i % 9), "ab"[i % 5 == 0]) for i in range(300)] + [(7, "x y", "b")] * 2
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    plan = mixing.document_mix(spark, str(tmp_path)).collect()
+    assert len(plan) == len(rows) and all(len(r.places) == len(r.moments) for r in plan)
+    order = sorted((place, moment) for r in plan for place, moment in zip(r.places, r.moments))
+    assert [place for place, _ in order] == list(range(1, len(order) + 1))
+    assert [moment for _, moment in order] == sorted(moment for _, moment in order)
