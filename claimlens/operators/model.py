@@ -109,14 +109,15 @@ def build_pipeline(params: GbtParams, quick: bool = False, max_bins: int = MIN_B
     assembled = ([f"{c}__imp" for c in numeric] + [f"{c}__missing" for c in numeric]
                  + [f"{c}__num" for c in flags] + [f"{c}__idx" for c in categorical])
     assembler = VectorAssembler(inputCols=assembled, outputCol=FEATURES, handleInvalid="keep")
-    # Without checkpoints the lineage of hundreds of rounds overflows the stack.
+    # Without checkpoints the lineage of hundreds of rounds overflows the stack.  The trees are
+    # shallow, so walking them again costs less than storing each row's node at every level.
     gbt = GBTClassifier(
         featuresCol=FEATURES, labelCol=LABEL, lossType="logistic",
         maxIter=int(params.n_estimators), stepSize=float(params.learning_rate),
         subsamplingRate=float(params.subsample), maxDepth=int(params.max_depth),
         featureSubsetStrategy=str(float(params.colsample_bytree)),
         minInstancesPerNode=int(params.min_child_weight), maxBins=int(max_bins),
-        seed=seed, cacheNodeIds=True, checkpointInterval=10)
+        seed=seed, cacheNodeIds=False, checkpointInterval=25)
     return Pipeline(stages=[prep, imputer, indexer, assembler, gbt])
 
 

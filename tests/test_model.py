@@ -94,3 +94,8 @@ def test_stopped_search_goes_on_where_it_was(spark, tmp_path, monkeypatch):
     # Other training rows have trials of their own.
     other = tuning.Trials.of(str(tmp_path / "stopped"), rows.where(f"{C.ID_COL} != 'P1'"))
     assert other.name(drawn[0], 0, 2, 1) not in {r.trial for r in other.finished(spark).collect()}
+
+
+
+def test_fit_stores_no_table_at_every_level_of_a_tree():
+    assert not M.build_pipeline(M.GbtParams()).getStages()[-1].getCacheNodeIds()
