@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -96,6 +97,24 @@ def test_stopped_search_goes_on_where_it_was(spark, tmp_path, monkeypatch):
     assert other.name(drawn[0], 0, 2, 1) not in {r.trial for r in other.finished(spark).collect()}
 
 
+def test_trials_fill_the_cluster(spark, tmp_path, monkeypatch):
+    rows = spark.range(400, numPartitions=4).select(
+        F.concat(F.lit("P"), "id").alias(C.ID_COL), (F.col("id") % 7 == 0).cast("int").alias(C.LABEL_COL),
+        F.array((F.col("id") % 7).cast("double")).alias("v"))
+    vectors = rows.select(C.ID_COL, array_to_vector("v").alias(M.FEATURES), F.col(C.LABEL_COL).cast("double").alias(M.LABEL))
+    folds = stratified_kfold(rows.select(C.ID_COL, C.LABEL_COL), 4, 1)
+    drawn = [M.GbtParams(n_estimators=1, max_depth=1), M.GbtParams(n_estimators=2, max_depth=1)]
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", property(lambda context: 8))
+    fit, together = tuning.fit_early_stopped, threading.Barrier(8, timeout=60)
+
+    def fit_together(*args):
+        together.wait()  # breaks unless all eight trials have started
+        return fit(*args)
+
+    monkeypatch.setattr(tuning, "fit_early_stopped", fit_together)
+    got = tuning.cv_fold_scores(vectors, folds, drawn, 8, tuning.Trials.of(str(tmp_path), rows), 4, 1)
+    assert got.count() == 8
+
 
 def test_fit_stores_no_table_at_every_level_of_a_tree():
     assert not M.build_pipeline(M.GbtParams()).getStages()[-1].getCacheNodeIds()
