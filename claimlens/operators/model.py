@@ -134,11 +134,17 @@ def in_few_partitions(vectors: DataFrame, rows: int = ROWS_PER_PARTITION) -> Dat
 
 def fit(train: DataFrame, params: GbtParams, quick: bool = False,
         seed: int = 42) -> PipelineModel:
-    """Fit the claim model on labelled prepared rows."""
+    """Fit the claim model on labelled prepared rows.
+
+    The rows are kept for the fit, which passes over them several times before
+    the first tree: for medians, dictionaries, split points and the binned rows.
+    """
     enable_checkpoints(train.sparkSession)
+    train = train.select(*sum(feature_columns(quick), []), C.LABEL_COL).persist()
     featurizer, bins = fit_featurizer(train, quick)
     gbt = build_pipeline(params, quick, bins, seed).getStages()[-1]
     trees = gbt.fit(in_few_partitions(featurizer.transform(with_label(train)).select(FEATURES, LABEL)))
+    train.unpersist()
     return PipelineModel(stages=list(featurizer.stages) + [trees])
 
 

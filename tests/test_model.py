@@ -118,3 +118,16 @@ def test_trials_fill_the_cluster(spark, tmp_path, monkeypatch):
 
 def test_fit_stores_no_table_at_every_level_of_a_tree():
     assert not M.build_pipeline(M.GbtParams()).getStages()[-1].getCacheNodeIds()
+
+
+def test_fit_computes_its_rows_once(spark, small_dir):
+    rows = prepare.prepare_features(T.read_policy_records(spark, small_dir)).where(F.col(C.LABEL_COL).isNotNull()).localCheckpoint()
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        computed.add(1)
+        return value
+
+    segment = F.udf(counted, "string").asNondeterministic()(F.col("segment"))
+    M.fit(rows.withColumn("segment", segment), M.GbtParams(n_estimators=1, max_depth=1))
+    assert computed.value == rows.count()
