@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from claimlens import columns as C
-from claimlens.operators import boosting, prepare
+from claimlens.operators import boosting, prepare, tuning
 from claimlens.operators import model as M
 from claimlens.sources import tables as T
 
@@ -41,6 +42,24 @@ def test_tasks_together_grow_the_trees_of_one(fitted):
     assert same(boosting.grow(rows, cuts, PARAMS, 2, 1, 3), boosting.grow(rows, cuts, PARAMS, 2, 1, 1))
 
 
+def test_growth_stops_at_the_round_that_ends_patience(fitted):
+    vectors, cuts, _ = fitted
+    rows = M.coded(tuning.eval_slice(vectors, share=0.3), cuts, ("_is_eval",)).persist()
+    trees, scores = boosting.grow_judged(rows, cuts, PARAMS, 40, 1, 3)
+    fitted_rows, judged = rows.where("not _is_eval"), rows.where("_is_eval")
+    assert same(trees, boosting.grow(fitted_rows, cuts, PARAMS, len(trees), 1, 1))
+    after = {r["round"]: r["aucpr"] for r in tuning.per_round_aucpr(trees, cuts, judged).collect()}
+    assert np.allclose(scores, [after[n] for n in range(1, len(trees) + 1)])
+    assert len(scores) == int(np.argmax(scores)) + 4 < 40
+
+
+def test_rare_flags_keep_both_codes(spark):
+    vectors = spark.range(200).select(
+        F.when(F.col("id") == 7, 1.0).otherwise(0.0).alias("rare"), F.lit(1.0).alias("always"), F.col("id").alias("many"))
+    found = boosting.find_cuts(VectorAssembler(inputCols=vectors.columns, outputCol="v").transform(vectors), "v", 4)
+    assert found.features == (0, 2) and found.sizes == (2, 4) and list(found.points[0]) == [0.0]
+
+
 def test_model_scores_as_the_trees_do(spark, fitted):
     vectors, cuts, rows = fitted
     trees = boosting.grow(rows, cuts, PARAMS, 4, 1, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import math
 
 from pyspark.sql import functions as F
@@ -88,3 +90,12 @@ def test_quick_features_sample_and_layout(spark, small_dir):
         assert joined.where(~F.col(c).eqNullSafe(F.col(f"f_{c}"))).count() == 0
     everyone = reports.prepare_quick_features(spark, small_dir, n=10_000).count()
     assert everyone == full.count()
+
+
+def test_split_neither_sorts_nor_shuffles_the_rows(spark):
+    split = sampling.train_test_split(spark.range(1000).selectExpr("string(id) AS policy_id", "id AS other"))
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Sort" not in plan
+    test = [r["policy_id"] for r in split.where("split = 'test'").collect()]
+    ordered = sorted(map(str, range(1000)), key=lambda k: hashlib.md5(f"42:{k}".encode()).hexdigest())
+    assert sorted(test) == sorted(ordered[:200])
