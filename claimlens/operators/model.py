@@ -142,9 +142,10 @@ def fit(train: DataFrame, params: GbtParams, quick: bool = False,
     """
     train = train.select(C.ID_COL, *sum(feature_columns(quick), []), C.LABEL_COL).persist()
     featurizer, bins = fit_featurizer(train, quick)
-    vectors = featurizer.transform(with_label(train)).select(C.ID_COL, FEATURES, LABEL)
+    vectors = featurizer.transform(with_label(train)).select(C.ID_COL, FEATURES, LABEL).persist()
     cuts = boosting.find_cuts(vectors, FEATURES, bins)
-    trees = boosting.grow(coded(vectors, cuts), cuts, params, params.n_estimators, seed, tasks_for(train))
+    trees = boosting.grow(coded(vectors, cuts), cuts, params, params.n_estimators, seed, tasks_for(vectors))
+    vectors.unpersist()
     train.unpersist()
     return with_trees(featurizer, trees, cuts, params, seed)
 

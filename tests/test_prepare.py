@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-
 import math
 
 from pyspark.sql import functions as F
